@@ -51,8 +51,8 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {v: c - cut for v, c in counters.items() if c > cut}
-    yield pd.DataFrame({"value": list(counters.keys()), "estimate": list(counters.values())},
-                       columns=["value", "estimate"]).astype({"estimate": "int64"})
+    yield pd.DataFrame({"value": pd.Series(list(counters.keys()), dtype=object),
+                        "estimate": pd.Series(list(counters.values()), dtype="int64")})
 
 
 def heavy_hitters(df: DataFrame, value: Column, share: float, k: int) -> DataFrame:
