@@ -131,3 +131,42 @@ def flight_report(df: DataFrame, label: str, month: str = "MONTH", weekday: str
                                  F.col("v").alias("value")))
     out = by_month.unionByName(delays_month).unionByName(delays_weekday).unionByName(mean_distance)
     return out.orderBy("report", F.col("key_value").asc_nulls_first())
+
+
+def departure_hour(hhmm: str = "CRS_DEP_TIME") -> Column:
+    """Hour 0..23 of an hhmm local time; 2400 is hour 0 of the next day."""
+    return (F.floor(F.col(hhmm) / 100) % 24).cast("int")
+
+
+def named_by_period(df: DataFrame, names: DataFrame, code: str, date: str, label: str,
+                    name_code: str = "carrier_code", name: str = "carrier_name",
+                    valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Flights, delayed and delay rate per code under the name valid on each row's date.
+
+    Rows are first aggregated per (code, date), so the date-range lookup
+    joins at most one row per code and day; the name table is broadcast only
+    after a size check. Codes without a valid name keep a null name.
+    """
+    daily = (df.groupBy(code, date)
+               .agg(F.count(F.lit(1)).alias("flights"), delayed_count(label).alias("delayed")))
+    periods = broadcast_if_small(names.select(
+        F.col(name_code).alias("__code"), F.col(name).alias(name),
+        F.col(valid_from).alias("__from"), F.col(valid_to).alias("__to")))
+    cond = ((F.col(code) == F.col("__code")) & (F.col(date) >= F.col("__from"))
+            & (F.col("__to").isNull() | (F.col(date) <= F.col("__to"))))
+    joined = daily.join(periods, cond, "left")
+    return (joined.groupBy(code, name)
+                  .agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"))
+                  .withColumn("delay_rate", F.col("delayed") / F.col("flights")))
+
+
+def delivery_lag(df: DataFrame, file: str = "source_file", date: str = "FL_DATE",
+                 loaded: str = "ingested_at", late_months: int = 2) -> DataFrame:
+    """Per delivered file: rows, rows loaded ``late_months`` or more months after
+    their flight month, and the largest lag in months."""
+    lag = ((F.year(loaded) * 12 + F.month(loaded)) - (F.year(date) * 12 + F.month(date))).cast("int")
+    return (df.withColumn("__lag", lag)
+              .groupBy(file)
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.count_if(F.col("__lag") >= late_months).alias("late_rows"),
+                   F.max("__lag").alias("max_lag_months")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning
+from tarmac.operators import cleaning, reports
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.session import work_folder
 from tarmac.sources.tables import read_named, read_table, write_snapshot, write_table
@@ -195,3 +195,18 @@ FLIGHTS_COLUMNS = [
 ]
 
 COLUMN_PROFILE_SQL = column_profile_sql(FLIGHTS_COLUMNS)
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, rows loaded two or more months after their
+    flight month, and the largest delivery lag in months."""
+    return reports.delivery_lag(flights(spark, tables_dir))
+
+
+LATE_DELIVERY_REPORT_SQL = """
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE (year(ingested_at) * 12 + month(ingested_at)) - (year(FL_DATE) * 12 + month(FL_DATE)) >= 2)
+         AS late_rows,
+       CAST(max((year(ingested_at) * 12 + month(ingested_at)) - (year(FL_DATE) * 12 + month(FL_DATE))) AS INTEGER)
+         AS max_lag_months
+FROM flights GROUP BY source_file"""

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import reports
-from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights
+from tarmac.operators.cleaning import clean
+from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.sources.tables import read_named
+from tarmac.spec import FLIGHTS
 
 LABEL = "DEP_DEL15"
 
@@ -165,3 +167,43 @@ SELECT 'delays_by_weekday', DAY_OF_WEEK,
 UNION ALL
 SELECT 'mean_distance_by_label', DEP_DEL15, CASE DEP_DEL15 WHEN 0 THEN 'No Delay' ELSE 'Delay' END,
        avg(DISTANCE) FROM m GROUP BY DEP_DEL15"""
+
+
+def delay_rate_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights and delay rate per scheduled departure hour 0..23."""
+    df = clean(flights(spark, tables_dir), FLIGHTS, extra=("CRS_DEP_TIME",))
+    return reports.rates_by(df, [reports.departure_hour().alias("hour")], LABEL)
+
+
+DELAY_RATE_BY_DEPARTURE_HOUR_SQL = """
+WITH c AS (SELECT CRS_DEP_TIME, DEP_DEL15 FROM flights
+  WHERE YEAR = 2019 AND DEP_DEL15 IS NOT NULL AND NOT isnan(DEP_DEL15) AND AIR_TIME IS NOT NULL
+    AND NOT isnan(AIR_TIME) AND DISTANCE IS NOT NULL AND NOT isnan(DISTANCE) AND OP_UNIQUE_CARRIER IS NOT NULL
+    AND ORIGIN_AIRPORT_ID IS NOT NULL AND DEST_AIRPORT_ID IS NOT NULL
+    AND DEP_DEL15 IN (0, 1) AND AIR_TIME > 0 AND DISTANCE > 0)
+SELECT CAST(floor(CRS_DEP_TIME / 100) % 24 AS INTEGER) AS hour, count(*) AS flights,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed,
+       (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE / count(*) AS delay_rate
+FROM c GROUP BY 1"""
+
+
+def carrier_name_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights and delay rate per carrier code under the carrier
+    name valid on the flight date; codes matching no carrier keep a null name."""
+    df = clean(flights(spark, tables_dir), FLIGHTS, extra=("FL_DATE",))
+    carriers = read_named(spark, tables_dir, "carriers")
+    return reports.named_by_period(df, carriers, "OP_UNIQUE_CARRIER", "FL_DATE", LABEL)
+
+
+CARRIER_NAME_DELAYS_SQL = """
+WITH c AS (SELECT OP_UNIQUE_CARRIER, FL_DATE, DEP_DEL15 FROM flights
+  WHERE YEAR = 2019 AND DEP_DEL15 IS NOT NULL AND NOT isnan(DEP_DEL15) AND AIR_TIME IS NOT NULL
+    AND NOT isnan(AIR_TIME) AND DISTANCE IS NOT NULL AND NOT isnan(DISTANCE) AND OP_UNIQUE_CARRIER IS NOT NULL
+    AND ORIGIN_AIRPORT_ID IS NOT NULL AND DEST_AIRPORT_ID IS NOT NULL
+    AND DEP_DEL15 IN (0, 1) AND AIR_TIME > 0 AND DISTANCE > 0)
+SELECT c.OP_UNIQUE_CARRIER, k.carrier_name, count(*) AS flights,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed,
+       (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE / count(*) AS delay_rate
+FROM c LEFT JOIN carriers k ON k.carrier_code = c.OP_UNIQUE_CARRIER AND c.FL_DATE >= k.valid_from
+  AND (k.valid_to IS NULL OR c.FL_DATE <= k.valid_to)
+GROUP BY 1, 2"""
