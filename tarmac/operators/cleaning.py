@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampNTZType, TimestampType
 
 from tarmac.functions.rules import (
     RULE_ORDER,
@@ -19,6 +19,7 @@ from tarmac.functions.rules import (
     passes_cleaning,
 )
 from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.partitioning import spread
 from tarmac.spec import TableSpec
 
 
@@ -90,14 +91,31 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
+def _distinct_key(column: str, dtype) -> Column:
+    """Text that is equal exactly when two values count as the same distinct value.
+
+    -0.0 and 0.0 are one value and all NaNs are one value, as in Spark's own
+    grouping; timestamps are keyed by their instant, not by local wall time.
+    """
+    c = F.col(f"`{column}`")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    elif isinstance(dtype, (TimestampType, TimestampNTZType)):
+        c = F.unix_micros(c.cast("timestamp"))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column, in table order: rows, nulls, NaNs and distinct non-null values.
 
-    All NaNs count as one distinct value. One pass; Spark plans the distinct
-    counts together with partial aggregation on each (column, value).
+    Rows, nulls and NaNs come from one aggregation. Distinct values come from
+    one unpivot to (position, value) pairs, de-duplicated with map-side
+    partial aggregation and counted per position, so each column costs one
+    short key instead of a slot in a wide multi-distinct expansion.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    df = spread(df)
     fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
@@ -105,20 +123,18 @@ def column_profile(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"x{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-    totals = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.col("__rows").alias("rows"),
-            F.col(f"n{i}").alias("nulls"),
-            F.col(f"x{i}").alias("nans"),
-            F.col(f"d{i}").alias("distinct_values"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return totals.select(F.inline(F.array(*rows)))
+    totals = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                 F.col("__rows").alias("rows"), F.col(f"n{i}").alias("nulls"), F.col(f"x{i}").alias("nans"))
+        for i, f in enumerate(fields)])))
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"), _distinct_key(f.name, f.dataType).alias("v"))
+                      for i, f in enumerate(fields)])
+    distinct = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+                  .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (totals.join(distinct, on="position", how="left")
+                  .select("position", "column_name", "rows", "nulls", "nans",
+                          F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
+                  .orderBy("position"))
 
 
 def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
