@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from tarmac.spec import TableSpec
 
@@ -64,10 +64,21 @@ def first_broken_rule(df: DataFrame, spec: TableSpec) -> Column:
 
 
 def passes_cleaning(df: DataFrame, spec: TableSpec) -> Column:
-    """True when the row breaks none of the cleaning rules."""
+    """True when the row breaks none of the cleaning rules.
+
+    Written as plain comparisons (a null makes the row fail, as a filter
+    treats null as false) so that the guard, the label set and the positive
+    checks reach the Parquet scan as pushed filters and can skip row groups.
+    """
     keep = F.lit(True)
-    for rule in broken_rules(df, spec).values():
-        keep = keep & ~rule
+    if spec.guard is not None:
+        column, value = spec.guard
+        keep = keep & (F.col(column) == F.lit(value))
+    for column in spec.required:
+        keep = keep & ~is_missing(df, column)
+    keep = keep & F.col(spec.label).isin(0, 1)
+    for column in spec.measures:
+        keep = keep & (F.col(column) > 0)
     return keep
 
 
@@ -96,8 +107,6 @@ def as_int(df: DataFrame, column: str) -> Column:
         return c.cast("int")
     if isinstance(dtype, StringType):
         c = c.try_cast("double")
-    if isinstance(dtype, (NumericType, StringType)):
-        return c.try_cast("int")
     return c.try_cast("int")
 
 

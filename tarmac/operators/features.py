@@ -83,6 +83,15 @@ class FeatureModel:
         helpers = [_index_col(c) for c in self.spec.categorical] + [_vec_col(c) for c in self.spec.categorical]
         return out.drop(*helpers, "__measures", "__scaled")
 
+    def save(self, path: str) -> str:
+        """Store the fitted stages so other jobs can apply the same encoding."""
+        self.pipeline.write().overwrite().save(path)
+        return path
+
+    @classmethod
+    def load(cls, spec: TableSpec, path: str, output: str = "features") -> "FeatureModel":
+        return cls(spec, PipelineModel.load(path), output)
+
     def indexed(self, df: DataFrame) -> DataFrame:
         """Add each categorical column's index (k for unseen or null)."""
         return self.pipeline.stages[0].transform(df)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import features
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights
+from tarmac.session import work_folder
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
@@ -94,6 +95,7 @@ SELECT 'AIR_TIME', count(*), stddev_samp(AIR_TIME),
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned flight with complete calendar values and its dense feature vector."""
     model, cleaned = fitted_encoding(spark, tables_dir)
+    model.save(f"{work_folder(spark, 'feature_vectors')}/encoding")
     applied = features.calendar_complete(cleaned, FLIGHTS)
     return model.transform(applied).select(KEY, vector_to_array(F.col("features")).alias("features"), LABEL)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import cleaning, reports
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.session import work_folder
-from tarmac.sources.tables import read_named, read_table, write_snapshot, write_table
+from tarmac.sources.tables import read_named, read_table, schema_listing, write_snapshot, write_table
 from tarmac.spec import FLIGHTS
 
 MODELLING_COLUMNS = list(FLIGHTS.modelling_columns)
@@ -161,11 +161,20 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.column_profile(flights(spark, tables_dir))
 
 
+def snapshot_and_reload(spark: SparkSession, cleaned: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """Write cleaned rows to a new timestamped snapshot below ``root`` (never
+    replacing an earlier one), read it back, and store the reloaded column
+    listing beside it. Returns the snapshot's path and the reloaded rows."""
+    path = write_snapshot(cleaned, root, prefix="cleaned")
+    reloaded = read_table(spark, path)
+    write_table(schema_listing(reloaded), f"{path}_columns")
+    return path, reloaded
+
+
 def cleaned_snapshot_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned flights to a new timestamped snapshot and read it back."""
     root = work_folder(spark, "cleaned_snapshots", run_id="all")
-    path = write_snapshot(cleaned_flights(spark, tables_dir), root, prefix="cleaned")
-    return read_table(spark, path)
+    return snapshot_and_reload(spark, cleaned_flights(spark, tables_dir), root)[1]
 
 
 CLEANED_SNAPSHOT_RELOAD_SQL = CLEAN_TABLE_SQL

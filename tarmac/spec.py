@@ -41,11 +41,7 @@ class TableSpec:
     @property
     def required(self) -> tuple[str, ...]:
         """Columns that must be neither null nor NaN, in the order they are checked."""
-        return (self.label, *self.measures_checked, *self.categorical)
-
-    @property
-    def measures_checked(self) -> tuple[str, ...]:
-        return self.measures
+        return (self.label, *self.measures, *self.categorical)
 
     @property
     def cleaned_columns(self) -> tuple[str, ...]:
