@@ -85,7 +85,7 @@ class FeatureModel:
 
     def save(self, path: str) -> str:
         """Store the fitted stages so other jobs can apply the same encoding."""
-        self.pipeline.write().overwrite().save(path)
+        self.pipeline.write().save(path)
         return path
 
     @classmethod

@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path``, replacing what is there by default."""
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet at a new ``path``; by default an existing path is an error."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

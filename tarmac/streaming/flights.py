@@ -4,8 +4,9 @@ Sources are folders (or glob patterns) of Parquet files that grow as rows
 are loaded; each job keeps its progress in a checkpoint folder, so it can
 be stopped and restarted any number of times without losing or repeating
 rows. Sinks are exactly-once: the Parquet file sink's commit log, or
-``foreachBatch`` writes that replace their own batch's output when a batch
-is retried.
+``foreachBatch`` writes into new folders named by batch and attempt, which
+readers resolve through the batch id or a manifest. Nothing written earlier
+is replaced or deleted.
 
 ``trigger_once=True`` (the default) processes everything available and
 stops, which suits scheduled runs; pass ``False`` for a query that keeps
@@ -14,6 +15,8 @@ running and polls for new files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +63,8 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
 
     The counts live in the query's state store (in the checkpoint), so they
     survive restarts. After each batch the full current table is written to
-    ``<sink>/batch_id=<n>``; a retried batch rewrites the same folder.
+    a new folder ``<sink>/batch_id=<n>/attempt=<id>``; nothing is replaced,
+    and a retried batch writes identical counts under another attempt.
     Read the latest counts with :func:`latest_counts`.
     """
     cleaned = clean_stream(read_stream(spark, source, schema, max_files_per_trigger), spec)
@@ -70,7 +74,7 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
                           F.count_if(F.col(spec.label) == 1).alias("delayed")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
@@ -78,10 +82,11 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The counts written by the latest completed batch."""
-    df = spark.read.parquet(sink)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    """The counts written by the latest committed batch (one attempt of it)."""
+    df = spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*/attempt=*")
+    last = df.agg(F.max_by(F.struct("batch_id", "attempt"), F.struct("batch_id", "attempt"))).first()[0]
+    return (df.where((F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"]))
+              .drop("batch_id", "attempt"))
 
 
 def run_dedup(spark: SparkSession, source: str, schema: StructType, key: str, event_time: str, sink: str,
@@ -130,33 +135,61 @@ def run_windowed_delays(spark: SparkSession, source: str, schema: StructType, si
 
 
 # Hidden columns of the stored current table: the change last applied to
-# each row, whether that change deleted it, and the row's storage bucket.
+# each row, whether that change deleted it, and the row's key bucket.
 APPLIED_AT, APPLIED_ID, DELETED, BUCKET = "_applied_at", "_applied_id", "_deleted", "_bucket"
+MANIFEST_SCHEMA = "bucket int, version string, batch bigint"
 
 
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _record(spark: SparkSession, path: str, buckets: list[int], version: str, batch: int) -> None:
+    rows = [(int(b), version, batch) for b in buckets]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{path}/manifest")
+
+
+def _latest_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Per bucket, the version holding its current rows."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    return (manifest.groupBy("bucket")
+                    .agg(F.max_by("version", F.struct("batch", "version")).alias("version"))
+                    .withColumnRenamed("bucket", BUCKET))
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", f"{path}/versions").parquet(f"{path}/versions/version=*")
+
+
 def init_current(base: DataFrame, path: str, key: str, buckets: int = 64) -> str:
-    """Store ``base`` (one row per key) as the current table, bucketed by key."""
+    """Store ``base`` (one row per key) as the current table, bucketed by key.
+
+    The table lives in versions: ``<path>/versions/version=<v>`` folders that
+    are written once and never changed, and an append-only manifest naming
+    each bucket's current version.
+    """
+    spark = base.sparkSession
     out = (base.withColumn(APPLIED_AT, F.lit(None).cast("timestamp"))
                .withColumn(APPLIED_ID, F.lit(None).cast("bigint"))
                .withColumn(DELETED, F.lit(False))
                .withColumn(BUCKET, _bucket(key, buckets)))
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    out.write.mode("errorifexists").parquet(f"{path}/versions/version=base")
+    present = [r[0] for r in _versions(spark, path).select(BUCKET).distinct().collect()]
+    _record(spark, path, present, "base", -1)
     return path
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current rows: deleted rows and bookkeeping columns left out."""
-    df = spark.read.parquet(path)
-    return df.where(~F.col(DELETED)).drop(APPLIED_AT, APPLIED_ID, DELETED, BUCKET)
+    current = _versions(spark, path).join(F.broadcast(_latest_versions(spark, path)),
+                                          on=[BUCKET, "version"], how="left_semi")
+    return current.where(~F.col(DELETED)).drop(APPLIED_AT, APPLIED_ID, DELETED, BUCKET, "version")
 
 
 def upsert_batch(spark: SparkSession, changes: DataFrame, path: str, key: str, values: list[str],
-                 buckets: int = 64, changed_at: str = "changed_at", change_id: str = "update_id",
-                 kind: str = "change_type", update: str = "update", delete: str = "delete") -> None:
+                 buckets: int = 64, batch_id: int = 0, changed_at: str = "changed_at",
+                 change_id: str = "update_id", kind: str = "change_type", update: str = "update",
+                 delete: str = "delete") -> None:
     """Apply one batch of changes to the stored current table.
 
     Within the batch the latest change per key wins. A change is applied to
@@ -164,14 +197,17 @@ def upsert_batch(spark: SparkSession, changes: DataFrame, path: str, key: str, v
     the row last took, so late deliveries never override newer changes and
     a retried batch changes nothing. Deletes leave a tombstone, so a newer
     update can still restore the row. Only the buckets holding changed keys
-    are read and rewritten (dynamic partition overwrite); the rows to write
-    are checkpointed first so the rewrite never reads the files it replaces.
+    are read; their new rows go to a new version folder, and the manifest
+    then points those buckets at it. Nothing is overwritten or deleted: a
+    stop before the manifest entry leaves an unread folder.
     """
     winners = latest_changes(changes, key, [changed_at, change_id]).withColumn(BUCKET, _bucket(key, buckets))
     touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    latest = _latest_versions(spark, path).where(F.col(BUCKET).isin(touched))
+    current = (_versions(spark, path).join(F.broadcast(latest), on=[BUCKET, "version"], how="left_semi")
+                                     .drop("version"))
     incoming = winners.select(F.col(key), F.col(changed_at).alias("__at"), F.col(change_id).alias("__id"),
                               F.col(kind).alias("__kind"), *[F.col(v).alias(f"__new_{v}") for v in values])
     joined = current.join(incoming, on=key, how="left")
@@ -192,8 +228,11 @@ def upsert_batch(spark: SparkSession, changes: DataFrame, path: str, key: str, v
             cols.append(F.when(take, F.col("__kind") == delete).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    rows = joined.select(*cols).checkpoint()
-    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(BUCKET).parquet(path)
+    version = f"{batch_id:012d}_{uuid.uuid4().hex[:12]}"
+    joined.select(*cols).write.mode("errorifexists").parquet(f"{path}/versions/version={version}")
+    written = [r[0] for r in spark.read.parquet(f"{path}/versions/version={version}")
+                                  .select(BUCKET).distinct().collect()]
+    _record(spark, path, written, version, batch_id)
 
 
 def run_upserts(spark: SparkSession, source: str, schema: StructType, path: str, checkpoint: str, key: str,
@@ -203,7 +242,7 @@ def run_upserts(spark: SparkSession, source: str, schema: StructType, path: str,
     stream = read_stream(spark, source, schema, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, path, key, values, buckets)
+        upsert_batch(spark, batch, path, key, values, buckets, batch_id=batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)

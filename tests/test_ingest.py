@@ -99,10 +99,10 @@ def test_incremental_ingest_survives_a_stop_between_commits(spark):
     # A run that wrote its rows but stopped before recording the files.
     pending = incremental.pending_files(spark, lines, ledger, max_files=2)
     assert pending == ["f2.csv", "f3.csv"]
-    incremental.write_files(lines, pending, out)
+    incremental.write_files(lines, pending, out, incremental.new_run_id())
     while incremental.ingest_new_files(spark, lines, out, ledger, max_files=2):
         pass
-    got = incremental.read_output(spark, out)
+    got = incremental.read_output(spark, out, ledger)
     assert got.count() == 10
     assert got.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
     assert got.columns[:2] == ["file_name", "line_no"]
@@ -111,4 +111,4 @@ def test_incremental_ingest_survives_a_stop_between_commits(spark):
     # A file added later adds exactly its rows.
     more = lines.unionByName(_lines(spark, {"f9.csv": [HEADER, GOOD]}))
     assert incremental.ingest_new_files(spark, more, out, ledger) == 1
-    assert incremental.read_output(spark, out).where(F.col("file_name") == "f9.csv").count() == 1
+    assert incremental.read_output(spark, out, ledger).where(F.col("file_name") == "f9.csv").count() == 1

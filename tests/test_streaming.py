@@ -90,7 +90,7 @@ def test_upserts_match_the_batch_merge_with_late_changes(spark, sf0001, raw):
     expected = merge_updates(base, updates)
     assert sorted(got.collect()) == sorted(expected.collect())
     # Applying every change once more leaves the table unchanged.
-    streams.upsert_batch(spark, updates, current, "flight_id", CORRECTED, buckets=8)
+    streams.upsert_batch(spark, updates, current, "flight_id", CORRECTED, buckets=8, batch_id=99)
     again = streams.read_current(spark, current).select(*raw.columns)
     assert sorted(again.collect()) == sorted(expected.collect())
 
