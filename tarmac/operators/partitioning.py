@@ -10,7 +10,7 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
 
     A table stored as a few large row groups is read by a few tasks; heavy
     per-row work after the scan (parsing, multi-column distinct counts,
-    model training) would then run on a few cores. Inputs already split into
+    tree training) would then run on a few cores. Inputs already split into
     enough partitions, the usual case for large tables, pass through untouched.
     """
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
