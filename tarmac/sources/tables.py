@@ -6,6 +6,10 @@ Paths are passed straight to Spark, so any Hadoop file system URI works
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import run_stamp
@@ -51,3 +55,18 @@ def schema_listing(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+@contextmanager
+def materialized(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Persist ``df`` for the actions inside the block and release it after.
+
+    Use it when a few actions (a count and a write, say) read the same rows,
+    so the source is read and cleaned once; the rows spill to disk rather
+    than being recomputed if memory runs short.
+    """
+    cached = df.persist(level)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
