@@ -14,12 +14,16 @@ undefined; weighted metrics sum them times n_c / N.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of score-range buckets the exact AUC spreads its running sums over.
+# Fewest score-range buckets the exact AUC spreads its running sums over,
+# and about how many distinct scores each bucket holds at most.
 RANK_BUCKETS = 64
+SCORES_PER_BUCKET = 2_000_000
 # Largest number of cut points of the binned ROC curve.
 MAX_CURVE_POINTS = 1000
 
@@ -124,45 +128,39 @@ def score_histogram(df: DataFrame, label: str, score: Column | str) -> DataFrame
 
 
 def ranked_scores(df: DataFrame, label: str, score: Column | str,
-                  buckets: int = RANK_BUCKETS) -> tuple[DataFrame, int, int]:
+                  buckets: int | None = None) -> tuple[DataFrame, int, int]:
     """Per distinct score: pos, neg, and pos_below / neg_below (rows with a lower score).
 
     Returns (table, total positives, total negatives). The histogram is
-    checkpointed, cut into score-range buckets at approximate quantiles, and
-    ranked with running sums inside each bucket; each bucket's offset comes
-    from at most ``buckets`` per-bucket totals. Only those totals and the cut
-    points reach the driver.
+    checkpointed and cut into score-range buckets at approximate quantiles,
+    about ``SCORES_PER_BUCKET`` distinct scores each (at least
+    ``RANK_BUCKETS`` buckets), so no window task grows with the data. Inside a
+    bucket a running sum ranks the scores; each bucket's offset is a running
+    sum over the per-bucket totals, joined back by broadcast (one row per
+    bucket). Only the cut points and the two totals reach the driver.
     """
     hist = score_histogram(df, label, score).checkpoint()
+    if buckets is None:
+        buckets = max(RANK_BUCKETS, math.ceil(hist.count() / SCORES_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in hist.approxQuantile("score", probs, 1.0 / (4 * buckets))
                    if c == c and c not in (float("inf"), float("-inf"))})
     splits = [float("-inf"), *cuts, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket",
                           handleInvalid="keep").transform(hist)
-    totals = sorted(bucketed.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-                            .collect(), key=lambda r: r["bucket"])
-    pos_offset, neg_offset, running_p, running_n = {}, {}, 0, 0
-    for row in totals:
-        pos_offset[row["bucket"]] = running_p
-        neg_offset[row["bucket"]] = running_n
-        running_p += int(row["p"] or 0)
-        running_n += int(row["n"] or 0)
-
-    def lookup(offsets: dict) -> Column:
-        if not offsets:
-            return F.lit(0).cast("bigint")
-        pairs = []
-        for k, v in offsets.items():
-            pairs += [F.lit(float(k)), F.lit(int(v)).cast("bigint")]
-        return F.element_at(F.create_map(*pairs), F.col("bucket"))
-
+    totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("bucket",
+                            F.coalesce(F.sum("p").over(before), F.lit(0)).alias("pos_offset"),
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("neg_offset"))
+    grand = totals.agg(F.sum("p"), F.sum("n")).first()
+    p, n = int(grand[0] or 0), int(grand[1] or 0)
     w = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (bucketed
-              .withColumn("pos_below", lookup(pos_offset) + F.coalesce(F.sum("pos").over(w), F.lit(0)))
-              .withColumn("neg_below", lookup(neg_offset) + F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = (bucketed.join(F.broadcast(offsets), on="bucket")
+              .withColumn("pos_below", F.col("pos_offset") + F.coalesce(F.sum("pos").over(w), F.lit(0)))
+              .withColumn("neg_below", F.col("neg_offset") + F.coalesce(F.sum("neg").over(w), F.lit(0)))
               .select("score", "pos", "neg", "pos_below", "neg_below"))
-    return ranked, running_p, running_n
+    return ranked, p, n
 
 
 def roc_auc(df: DataFrame, label: str, score: Column | str) -> DataFrame:

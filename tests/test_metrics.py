@@ -114,3 +114,19 @@ def test_roc_curve_reaches_one(scored):
     out = metrics.roc_curve(scored, "label", "score").orderBy("score").collect()
     assert out[0]["tpr"] == 1.0 and out[0]["fpr"] == 1.0
     assert [r["score"] for r in out] == sorted({*POSITIVE_SCORES, *NEGATIVE_SCORES})
+
+
+def test_ranking_is_the_same_for_any_bucket_count(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(int(rng.random() < 0.4), round(rng.random(), 4)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "label int, score double").repartition(4)
+    neg_scores = sorted(s for y, s in rows if y == 0)
+    pos_scores = sorted(s for y, s in rows if y == 1)
+    for buckets in (2, 64, 700):
+        ranked, p, n = metrics.ranked_scores(df, "label", "score", buckets=buckets)
+        assert (p, n) == (len(pos_scores), len(neg_scores))
+        for r in ranked.collect():
+            assert r["neg_below"] == sum(1 for s in neg_scores if s < r["score"])
+            assert r["pos_below"] == sum(1 for s in pos_scores if s < r["score"])
