@@ -43,18 +43,6 @@ def approx_quantiles(df: DataFrame, group: str, measures: dict[str, str], probab
                      .select(group, F.col("q"), *[F.col(name) for name in measures]))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters: dict = {}
-    for batch in batches:
-        for value, count in batch["value"].value_counts(dropna=True).items():
-            counters[value] = counters.get(value, 0) + int(count)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {v: c - cut for v, c in counters.items() if c > cut}
-    yield pd.DataFrame({"value": pd.Series(list(counters.keys()), dtype=object),
-                        "estimate": pd.Series(list(counters.values()), dtype="int64")})
-
-
 def heavy_hitters(df: DataFrame, value: Column, share: float, k: int) -> DataFrame:
     """Values holding at least ``share`` of the rows, with estimated counts.
 
@@ -63,9 +51,21 @@ def heavy_hitters(df: DataFrame, value: Column, share: float, k: int) -> DataFra
     N / (k + 1). Reported: values whose estimate is at least
     (share - 1/(k+1)) N. Nulls are not counted as a value.
     """
+    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here so it travels to the workers by value, needing only pandas there.
+        counters: dict = {}
+        for batch in batches:
+            for item, count in batch["value"].value_counts(dropna=True).items():
+                counters[item] = counters.get(item, 0) + int(count)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        yield pd.DataFrame({"value": pd.Series(list(counters.keys()), dtype=object),
+                            "estimate": pd.Series(list(counters.values()), dtype="int64")})
+
     values = df.select(value.cast("string").alias("value"))
     total = values.count()
-    summaries = values.mapInPandas(lambda it: _misra_gries(it, k), "value string, estimate long")
+    summaries = values.mapInPandas(misra_gries, "value string, estimate long")
     merged = summaries.groupBy("value").agg(F.sum("estimate").alias("count_approx"))
     floor = (share - 1.0 / (k + 1)) * total
     return merged.where(F.col("count_approx") >= F.lit(floor))
