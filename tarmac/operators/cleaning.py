@@ -105,16 +105,22 @@ def _distinct_key(column: str, dtype) -> Column:
     return c.cast("string")
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column, in table order: rows, nulls, NaNs and distinct non-null values.
 
-    Rows, nulls and NaNs come from one aggregation. Distinct values come from
-    one unpivot to (position, value) pairs, de-duplicated with map-side
-    partial aggregation and counted per position, so each column costs one
-    short key instead of a slot in a wide multi-distinct expansion.
+    Rows, nulls and NaNs come from one aggregation. Exact distinct values
+    come from one unpivot to (position, value) pairs, de-duplicated with
+    map-side partial aggregation and counted per position, so each column
+    costs one short key instead of a slot in a wide multi-distinct
+    expansion. Exact counting must still shuffle every distinct value; with
+    ``exact=False`` the counts are HyperLogLog estimates (relative standard
+    deviation ``rsd``) computed in the same single aggregation, with no
+    shuffle of values at all.
     """
     df = spread(df)
     fields = df.schema.fields
+    if not exact:
+        return _approximate_profile(df, rsd)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
@@ -137,6 +143,23 @@ def column_profile(df: DataFrame) -> DataFrame:
                   .orderBy("position"))
 
 
+def _approximate_profile(df: DataFrame, rsd: float) -> DataFrame:
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        nans = F.count_if(F.isnan(c)) if isinstance(f.dataType, (DoubleType, FloatType)) else F.lit(0).cast("bigint")
+        aggs.append(nans.alias(f"x{i}"))
+        aggs.append(F.approx_count_distinct(_distinct_key(f.name, f.dataType), rsd).alias(f"d{i}"))
+    totals = df.agg(*aggs)
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                 F.col("__rows").alias("rows"), F.col(f"n{i}").alias("nulls"), F.col(f"x{i}").alias("nans"),
+                 F.col(f"d{i}").cast("bigint").alias("distinct_values"))
+        for i, f in enumerate(fields)])))
+
+
 def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key. Meant for tables whose rows sharing a key are copies."""
     return df.dropDuplicates([key])

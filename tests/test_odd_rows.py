@@ -7,8 +7,9 @@ import math
 
 from pyspark.sql import functions as F
 
+from tarmac.operators.cleaning import column_profile
 from tarmac.plans import encoding, estimates, evaluation, sampling
-from tarmac.plans.common import cleaned_flights
+from tarmac.plans.common import cleaned_flights, flights
 
 
 def test_split_and_folds_cover_each_flight_once(spark, odd_dir):
@@ -85,3 +86,14 @@ def test_top_origins_on_odd_rows(spark, odd_dir):
     assert max(exact, key=exact.get) in out
     for value, est in out.items():
         assert abs(est - exact[value]) <= 0.005 * n
+
+
+def test_approximate_column_profile_is_close_to_exact(spark, odd_dir):
+    raw = flights(spark, odd_dir)
+    exact = {r["column_name"]: r for r in column_profile(raw).collect()}
+    approx = {r["column_name"]: r for r in column_profile(raw, exact=False).collect()}
+    assert list(exact) == list(approx)
+    for name, r in exact.items():
+        a = approx[name]
+        assert (a["rows"], a["nulls"], a["nans"]) == (r["rows"], r["nulls"], r["nans"])
+        assert abs(a["distinct_values"] - r["distinct_values"]) <= 0.05 * r["distinct_values"] + 1
