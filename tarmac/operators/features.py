@@ -163,7 +163,7 @@ def unseen_values(applied: DataFrame, fit_rows: DataFrame, spec: TableSpec) -> D
     seen = _stacked_categories(fit_rows, spec).distinct()
     counts = _stacked_categories(applied, spec).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows"))
-    return counts.join(broadcast_if_small(seen), on=["column_name", "value"], how="left_anti")
+    return counts.join(broadcast_if_small(seen, materialize=True), on=["column_name", "value"], how="left_anti")
 
 
 def scale_stats(fit_rows: DataFrame, spec: TableSpec) -> DataFrame:

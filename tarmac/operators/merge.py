@@ -35,7 +35,7 @@ def apply_changes(base: DataFrame, latest: DataFrame, key: str, values: list[str
     """
     changes = latest.select(F.col(key), F.col(kind).alias("__kind"),
                             *[F.col(v).alias(f"__new_{v}") for v in values])
-    joined = base.join(broadcast_if_small(changes), on=key, how="left")
+    joined = base.join(broadcast_if_small(changes, materialize=True), on=key, how="left")
     is_update = F.col("__kind") == F.lit(update)
     out = []
     for c in base.columns:

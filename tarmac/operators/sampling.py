@@ -13,7 +13,6 @@ are undersampled) and is expanded with ``explode``.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.draws import bernoulli, categorical, poisson_count, uniform
 
 SPLITS = ("train", "validation", "test")
+# Halving steps of the capped sample's threshold ladder (2**-60 of the fraction at the finest).
+LADDER_STEPS = 61
 
 
 @dataclass(frozen=True)
@@ -134,23 +135,18 @@ def capped_sample(df: DataFrame, key: str | list[str], fraction: float, cap: int
     keep exactly the ``cap`` with the smallest draws.
 
     The draw orders rows pseudo-randomly, regardless of class or input order.
-    To keep the final top-``cap`` step small, rows are first narrowed to a
-    draw threshold expected to hold a few standard deviations more than
-    ``cap`` rows; the threshold widens if the narrowing ever holds too few.
+    One aggregation counts the rows under a ladder of halving draw thresholds
+    (``fraction``, ``fraction``/2, ...); the final top-``cap`` then only sorts
+    the rows under the smallest threshold that still holds ``cap`` rows,
+    about twice the cap at most, so the work outside the two scans stays
+    bounded by the cap rather than by the input.
     """
     keys = _keys(key)
-    u = uniform(purpose, seed, *keys)
-    drawn = df.withColumn("__u", u)
-    sampled = drawn.where(F.col("__u") < F.lit(fraction))
-    total = sampled.count()
-    if total <= cap:
-        return sampled.drop("__u")
-    share = min(1.0, (cap + 8.0 * math.sqrt(cap) + 100.0) / total)
-    while True:
-        threshold = fraction * share
-        narrowed = sampled.where(F.col("__u") < F.lit(threshold))
-        if share >= 1.0 or narrowed.count() >= cap:
-            break
-        share = min(1.0, share * 2.0)
-    order = [F.col("__u"), *keys]
-    return narrowed.orderBy(*order).limit(cap).drop("__u")
+    drawn = df.withColumn("__u", uniform(purpose, seed, *keys))
+    ladder = [fraction / (2 ** i) for i in range(LADDER_STEPS)]
+    counts = drawn.agg(*[F.count_if(F.col("__u") < F.lit(t)).alias(f"c{i}") for i, t in enumerate(ladder)]).first()
+    if counts["c0"] <= cap:
+        return drawn.where(F.col("__u") < F.lit(fraction)).drop("__u")
+    level = max(i for i in range(LADDER_STEPS) if counts[f"c{i}"] >= cap)
+    narrowed = drawn.where(F.col("__u") < F.lit(ladder[level]))
+    return narrowed.orderBy(F.col("__u"), *keys).limit(cap).drop("__u")
