@@ -92,3 +92,21 @@ def streaming_windowed_delays(spark: SparkSession, tables_dir: str) -> DataFrame
     streams.run_windowed_delays(spark, table_files(tables_dir, "flights"), schema, f"{run}/windows",
                                 f"{run}/checkpoint").awaitTermination()
     return read_table(spark, f"{run}/windows")
+
+
+# A table read as one micro-batch: every hourly window that ends at or before
+# the watermark (latest scheduled departure minus two days) is written.
+STREAMING_WINDOWED_DELAYS_SQL = """
+WITH timed AS (
+  SELECT ORIGIN_AIRPORT_ID, DEP_DEL15,
+         CAST(FL_DATE AS TIMESTAMP) + to_hours(CAST(floor(CRS_DEP_TIME / 100) AS BIGINT))
+           + to_minutes(CAST(CRS_DEP_TIME % 100 AS BIGINT)) AS departure
+  FROM flights
+  WHERE ORIGIN_AIRPORT_ID IS NOT NULL AND FL_DATE IS NOT NULL AND CRS_DEP_TIME IS NOT NULL),
+windows AS (
+  SELECT ORIGIN_AIRPORT_ID, date_trunc('hour', departure) AS window_start,
+         date_trunc('hour', departure) + INTERVAL 1 HOUR AS window_end,
+         count(*) AS flights, count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed
+  FROM timed GROUP BY 1, 2, 3)
+SELECT * FROM windows
+WHERE window_end <= (SELECT max(departure) FROM timed) - INTERVAL 2 DAY"""

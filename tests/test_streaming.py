@@ -113,3 +113,19 @@ def test_windowed_delays_drop_rows_behind_the_watermark(spark):
     # The 09:15 row of 1 March came after the watermark had passed 8 March.
     assert rows[(1, "2019-03-01 09:00:00")] == (2, 1)
     assert rows[(2, "2019-03-11 00:00:00")] == (1, 1)
+
+
+def test_windowed_stream_matches_batch_windows_behind_the_watermark(spark, sf0001, raw):
+    from tarmac.plans.streams import streaming_windowed_delays
+
+    got = {(r["ORIGIN_AIRPORT_ID"], r["window_start"]): (r["flights"], r["delayed"])
+           for r in streaming_windowed_delays(spark, sf0001).collect()}
+    timed = (raw.where(F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col("FL_DATE").isNotNull()
+                       & F.col("CRS_DEP_TIME").isNotNull())
+                .withColumn("departure", streams.scheduled_departure()))
+    watermark = timed.agg(F.max("departure")).first()[0] - datetime.timedelta(days=2)
+    batch = (timed.groupBy("ORIGIN_AIRPORT_ID", F.window("departure", "1 hour"))
+                  .agg(F.count("*").alias("flights"), F.count_if(F.col("DEP_DEL15") == 1).alias("delayed")))
+    expected = {(r["ORIGIN_AIRPORT_ID"], r["window"]["start"]): (r["flights"], r["delayed"])
+                for r in batch.collect() if r["window"]["end"] <= watermark}
+    assert got == expected
