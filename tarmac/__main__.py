@@ -7,6 +7,8 @@
 
 Without ``--out`` the first rows are shown; with it the whole result is
 written as Parquet to a new folder (an existing folder is an error).
+``explain`` prints the physical plan of a job's result; jobs that store
+tables or fit models do that work first.
 """
 
 from __future__ import annotations
@@ -49,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    explain = sub.add_parser("explain", help="print a job's physical plan")
+    explain.add_argument("job")
+    explain.add_argument("tables_dir")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -59,6 +64,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'python -m tarmac list'")
     spark = SparkSession.builder.appName(f"tarmac-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
+    if args.command == "explain":
+        result.explain("formatted")
+        return
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
