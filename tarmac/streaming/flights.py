@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tarmac.functions.rules import passes_cleaning
 from tarmac.operators.cleaning import conformed_columns
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.merge import latest_changes
 from tarmac.spec import TableSpec
 
@@ -210,7 +211,7 @@ def upsert_batch(spark: SparkSession, changes: DataFrame, path: str, key: str, v
                                      .drop("version"))
     incoming = winners.select(F.col(key), F.col(changed_at).alias("__at"), F.col(change_id).alias("__id"),
                               F.col(kind).alias("__kind"), *[F.col(v).alias(f"__new_{v}") for v in values])
-    joined = current.join(incoming, on=key, how="left")
+    joined = current.join(broadcast_if_small(incoming, materialize=True), on=key, how="left")
     newer = (F.col("__at").isNotNull()
              & (F.col(APPLIED_AT).isNull()
                 | (F.col("__at") > F.col(APPLIED_AT))
