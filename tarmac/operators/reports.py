@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.labels import class_name, weekday_name
+from tarmac.functions.labels import CANCELLATION_REASONS, class_name, weekday_name
 from tarmac.operators.joins import broadcast_if_small
 
 
@@ -170,3 +170,71 @@ def delivery_lag(df: DataFrame, file: str = "source_file", date: str = "FL_DATE"
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.count_if(F.col("__lag") >= late_months).alias("late_rows"),
                    F.max("__lag").alias("max_lag_months")))
+
+
+def rates_by_lookup_state(df: DataFrame, airports: DataFrame, label: str, airport: str,
+                          hub_share_bp: int = 500) -> DataFrame:
+    """Flights, delayed and delay rate per (state, hub) of the row's airport.
+
+    Rows are aggregated per airport first, so the lookup and the hub test see
+    one row per airport whatever the data size; that aggregate is
+    checkpointed once for both the total and the join. An airport is a hub
+    when it has at least ``hub_share_bp`` basis points of all rows (integer
+    arithmetic, no rounding). Airports missing from the lookup keep a null
+    state; an id listed twice takes its smallest state code.
+    """
+    per_airport = broadcast_if_small(
+        df.groupBy(airport).agg(F.count(F.lit(1)).alias("flights"), delayed_count(label).alias("delayed")),
+        materialize=True)
+    total = per_airport.agg(F.sum("flights")).first()[0] or 0
+    states = broadcast_if_small(
+        airports.groupBy(F.col("airport_id").cast("string").alias(airport))
+                .agg(F.min("state_code").alias("state_code")))
+    return (per_airport.join(states, on=airport, how="left")
+                       .withColumn("is_hub", F.col("flights") * 10000 >= F.lit(total * hub_share_bp))
+                       .groupBy("state_code", "is_hub")
+                       .agg(F.count(F.lit(1)).alias("airports"), F.sum("flights").alias("flights"),
+                            F.sum("delayed").alias("delayed"))
+                       .withColumn("delay_rate", F.col("delayed") / F.col("flights")))
+
+
+def cancellations_by(df: DataFrame, key: str | Column, cancelled: str = "CANCELLED",
+                     diverted: str = "DIVERTED", code: str = "CANCELLATION_CODE") -> DataFrame:
+    """Per key: legs, cancelled and diverted legs, their rates, and cancelled legs
+    per reason code (one column per known code, ``cancelled_<reason>``).
+
+    One aggregation with map-side partial counts, so a dominant key costs no
+    more than any other. A flag counts when it equals 1.
+    """
+    reason = F.upper(F.trim(F.col(code)))
+    is_cancelled = F.col(cancelled) == 1
+    per_reason = [F.count_if(is_cancelled & (reason == F.lit(c))).alias(f"cancelled_{name}")
+                  for c, name in CANCELLATION_REASONS.items()]
+    return (df.groupBy(key)
+              .agg(F.count(F.lit(1)).alias("flights"), F.count_if(is_cancelled).alias("cancelled"),
+                   F.count_if(F.col(diverted) == 1).alias("diverted"), *per_reason)
+              .withColumn("cancel_rate", F.col("cancelled") / F.col("flights"))
+              .withColumn("divert_rate", F.col("diverted") / F.col("flights")))
+
+
+def nearest_rank_quantiles(df: DataFrame, keys: list[str], value: str,
+                           percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Per group: row count, mean and exact nearest-rank percentiles of ``value``.
+
+    The p-th percentile is the smallest value whose running count reaches
+    ceil(n * p / 100). Values are first counted per (group, value) with
+    map-side combining, so the ranking window holds one row per distinct value
+    of a group, not one per input row: a hot group costs its number of
+    distinct values. Null values are left out.
+    """
+    hist = (df.where(F.col(value).isNotNull())
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (hist.withColumn("__cum", F.sum("__n").over(running))
+                  .withColumn("__total", F.sum("__n").over(group)))
+    cuts = [F.min(F.when(F.col("__cum") >= F.expr(f"(__total * {p} + 99) div 100"), F.col(value)))
+             .alias(f"p{p}") for p in percents]
+    return (ranked.groupBy(*keys)
+                  .agg(F.sum("__n").alias("n"),
+                       (F.sum(F.col(value) * F.col("__n")) / F.sum("__n")).alias("mean"), *cuts))

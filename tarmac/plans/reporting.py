@@ -1,5 +1,7 @@
 """Delay reports over cleaned flights: by month, weekday, class, carrier,
-origin airport and route, plus the combined reporting job.
+origin airport, origin state and route, plus the combined reporting job;
+and reports over the raw year-guarded legs that cleaning drops or does not
+look at: cancellations, diversions and arrival delays.
 
 Every function takes a Spark session and the folder holding the tables.
 """
@@ -7,9 +9,10 @@ Every function takes a Spark session and the folder holding the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import reports
-from tarmac.operators.cleaning import clean
+from tarmac.operators.cleaning import clean, guard
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.sources.tables import read_named
 from tarmac.spec import FLIGHTS
@@ -207,3 +210,93 @@ SELECT c.OP_UNIQUE_CARRIER, k.carrier_name, count(*) AS flights,
 FROM c LEFT JOIN carriers k ON k.carrier_code = c.OP_UNIQUE_CARRIER AND c.FL_DATE >= k.valid_from
   AND (k.valid_to IS NULL OR c.FL_DATE <= k.valid_to)
 GROUP BY 1, 2"""
+
+
+def delay_rate_by_origin_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights and delay rate per origin state, split into hub and
+    non-hub origins, over cleaned flights with repeated deliveries counted once.
+
+    A hub is an origin airport with at least 5% of all such flights; the
+    ``airports`` column counts the origin airports in each group. Origins
+    missing from the airports table form the null-state group.
+    """
+    df = cleaned_flights(spark, tables_dir).select("flight_id", "ORIGIN_AIRPORT_ID", LABEL).distinct()
+    airports = read_named(spark, tables_dir, "airports")
+    return reports.rates_by_lookup_state(df, airports, LABEL, "ORIGIN_AIRPORT_ID", hub_share_bp=500)
+
+
+DELAY_RATE_BY_ORIGIN_STATE_SQL = f"""WITH {CLEANED_FLIGHTS_SQL},
+d AS (SELECT DISTINCT flight_id, ORIGIN_AIRPORT_ID, DEP_DEL15 FROM cleaned),
+a AS (SELECT ORIGIN_AIRPORT_ID, count(*) AS flights, count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed
+      FROM d GROUP BY ORIGIN_AIRPORT_ID),
+s AS (SELECT CAST(airport_id AS VARCHAR) AS id, min(state_code) AS state_code FROM airports GROUP BY 1)
+SELECT s.state_code, a.flights * 10000 >= (SELECT sum(flights) FROM a) * 500 AS is_hub,
+       count(*) AS airports, sum(a.flights) AS flights, sum(a.delayed) AS delayed,
+       sum(a.delayed)::DOUBLE / sum(a.flights) AS delay_rate
+FROM a LEFT JOIN s ON s.id = a.ORIGIN_AIRPORT_ID
+GROUP BY 1, 2"""
+
+
+def cancellation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled and diverted legs per carrier, with rates and cancellations per
+    reason (carrier, weather, national air system, security).
+
+    Cleaning drops cancelled and diverted legs because they have no label, so
+    this report reads the year-guarded raw flights instead. Carrier codes are
+    trimmed and upper-cased; repeated deliveries of a flight count once.
+    """
+    raw = guard(flights(spark, tables_dir), FLIGHTS)
+    legs = raw.select("flight_id",
+                      F.upper(F.trim("OP_UNIQUE_CARRIER")).alias("OP_UNIQUE_CARRIER"),
+                      "CANCELLED", "DIVERTED", "CANCELLATION_CODE").distinct()
+    return reports.cancellations_by(legs, "OP_UNIQUE_CARRIER")
+
+
+CANCELLATION_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT flight_id, upper(trim(OP_UNIQUE_CARRIER)) AS OP_UNIQUE_CARRIER,
+                  CANCELLED, DIVERTED, CANCELLATION_CODE
+           FROM flights WHERE YEAR = 2019)
+SELECT OP_UNIQUE_CARRIER, count(*) AS flights,
+       count(*) FILTER (WHERE CANCELLED = 1) AS cancelled,
+       count(*) FILTER (WHERE DIVERTED = 1) AS diverted,
+       count(*) FILTER (WHERE CANCELLED = 1 AND upper(trim(CANCELLATION_CODE)) = 'A') AS cancelled_carrier,
+       count(*) FILTER (WHERE CANCELLED = 1 AND upper(trim(CANCELLATION_CODE)) = 'B') AS cancelled_weather,
+       count(*) FILTER (WHERE CANCELLED = 1 AND upper(trim(CANCELLATION_CODE)) = 'C') AS cancelled_nas,
+       count(*) FILTER (WHERE CANCELLED = 1 AND upper(trim(CANCELLATION_CODE)) = 'D') AS cancelled_security,
+       (count(*) FILTER (WHERE CANCELLED = 1))::DOUBLE / count(*) AS cancel_rate,
+       (count(*) FILTER (WHERE DIVERTED = 1))::DOUBLE / count(*) AS divert_rate
+FROM d GROUP BY 1"""
+
+
+def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per directed route: flights that arrived, their mean arrival delay and the
+    exact 50th, 90th and 99th percentile (nearest rank) of the arrival delay.
+
+    A flight arrived when it was neither cancelled nor diverted and has an
+    arrival delay; year-guarded rows only, repeated deliveries counted once.
+    Shows how departure delays carry through to arrival on each route.
+    """
+    raw = guard(flights(spark, tables_dir), FLIGHTS)
+    arrived = (raw.where((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0)
+                         & F.col("ARR_DELAY").isNotNull() & ~F.isnan("ARR_DELAY")
+                         & F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col("DEST_AIRPORT_ID").isNotNull())
+                  .select("flight_id", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", "ARR_DELAY")
+                  .distinct())
+    q = reports.nearest_rank_quantiles(arrived, ["ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"], "ARR_DELAY")
+    return q.select("ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", F.col("n").alias("arrived"),
+                    F.col("mean").alias("mean_arr_delay"), F.col("p50").alias("p50_arr_delay"),
+                    F.col("p90").alias("p90_arr_delay"), F.col("p99").alias("p99_arr_delay"))
+
+
+ARRIVAL_DELAY_QUANTILES_SQL = """
+WITH d AS (SELECT DISTINCT flight_id, ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID, ARR_DELAY FROM flights
+           WHERE YEAR = 2019 AND CANCELLED = 0 AND DIVERTED = 0 AND ARR_DELAY IS NOT NULL
+             AND NOT isnan(ARR_DELAY) AND ORIGIN_AIRPORT_ID IS NOT NULL AND DEST_AIRPORT_ID IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID ORDER BY ARR_DELAY) AS rn,
+             count(*) OVER (PARTITION BY ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID) AS n
+      FROM d)
+SELECT ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID, count(*) AS arrived, avg(ARR_DELAY) AS mean_arr_delay,
+       max(ARR_DELAY) FILTER (WHERE rn = (n * 50 + 99) // 100) AS p50_arr_delay,
+       max(ARR_DELAY) FILTER (WHERE rn = (n * 90 + 99) // 100) AS p90_arr_delay,
+       max(ARR_DELAY) FILTER (WHERE rn = (n * 99 + 99) // 100) AS p99_arr_delay
+FROM r GROUP BY 1, 2"""
