@@ -238,3 +238,35 @@ def nearest_rank_quantiles(df: DataFrame, keys: list[str], value: str,
     return (ranked.groupBy(*keys)
                   .agg(F.sum("__n").alias("n"),
                        (F.sum(F.col(value) * F.col("__n")) / F.sum("__n")).alias("mean"), *cuts))
+
+
+def previous_leg_delays(df: DataFrame, aircraft: str, day: str, order: list[str], arrival: str,
+                        label: str, late_minutes: int = 15) -> DataFrame:
+    """Departure delays grouped by how the same aircraft's previous leg of the day arrived.
+
+    Each row is a flown leg. Legs of one aircraft and day are ordered by
+    ``order``; the class of a leg is ``first_leg`` (no earlier leg that day),
+    ``prev_late`` (previous arrival ``late_minutes`` or more late),
+    ``prev_on_time`` or ``prev_unknown`` (previous leg has no arrival delay).
+    Per class: legs, labelled legs (label 0 or 1), delayed legs (label 1) and
+    delay_rate = delayed / labelled.
+
+    The window is partitioned by (aircraft, day), so its largest task holds
+    one aircraft's legs of one day whatever the data size or the skew of
+    carriers and airports; the final grouping has four keys and combines on
+    the map side.
+    """
+    w = Window.partitionBy(aircraft, day).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    prev_arrival = F.lag(arrival).over(w)
+    has_previous = F.lag(F.lit(1)).over(w).isNotNull()
+    previous = (F.when(~has_previous, "first_leg")
+                 .when(prev_arrival.isNull() | F.isnan(prev_arrival), "prev_unknown")
+                 .when(prev_arrival >= late_minutes, "prev_late")
+                 .otherwise("prev_on_time"))
+    y = F.col(label)
+    return (df.select(previous.alias("previous_leg"), y.alias("__y"))
+              .groupBy("previous_leg")
+              .agg(F.count(F.lit(1)).alias("legs"),
+                   F.count_if(F.col("__y").isin(0, 1)).alias("labelled"),
+                   F.count_if(F.col("__y") == 1).alias("delayed"))
+              .withColumn("delay_rate", F.col("delayed") / F.when(F.col("labelled") > 0, F.col("labelled"))))

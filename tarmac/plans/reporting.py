@@ -300,3 +300,43 @@ SELECT ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID, count(*) AS arrived, avg(ARR_DELAY) A
        max(ARR_DELAY) FILTER (WHERE rn = (n * 90 + 99) // 100) AS p90_arr_delay,
        max(ARR_DELAY) FILTER (WHERE rn = (n * 99 + 99) // 100) AS p99_arr_delay
 FROM r GROUP BY 1, 2"""
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure delay rate of flown legs by how the same aircraft's previous leg
+    that day arrived: first leg of the day, previous leg 15 or more minutes
+    late, on time, or without an arrival delay.
+
+    Year-guarded legs that were not cancelled and have a tail number, date
+    and scheduled departure; repeated deliveries count once. Legs of an
+    aircraft-day are ordered by scheduled departure, then flight key.
+    The rows are shuffled once by (tail number, date): the de-duplication and
+    the window both use that partitioning.
+    """
+    raw = guard(flights(spark, tables_dir), FLIGHTS)
+    legs = (raw.where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
+                      & (F.trim("TAIL_NUM") != "") & F.col("FL_DATE").isNotNull()
+                      & F.col("CRS_DEP_TIME").isNotNull())
+               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY")
+               .repartition("TAIL_NUM", "FL_DATE")
+               .distinct())
+    return reports.previous_leg_delays(legs, "TAIL_NUM", "FL_DATE",
+                                       ["CRS_DEP_TIME", "flight_id", "ARR_DELAY", LABEL], "ARR_DELAY", LABEL)
+
+
+DELAY_PROPAGATION_SQL = """
+WITH d AS (SELECT DISTINCT flight_id, TAIL_NUM, FL_DATE, CRS_DEP_TIME, DEP_DEL15, ARR_DELAY FROM flights
+           WHERE YEAR = 2019 AND CANCELLED = 0 AND TAIL_NUM IS NOT NULL AND trim(TAIL_NUM) <> ''
+             AND FL_DATE IS NOT NULL AND CRS_DEP_TIME IS NOT NULL),
+l AS (SELECT DEP_DEL15, lag(1) OVER w AS has_prev, lag(ARR_DELAY) OVER w AS prev_arr FROM d
+      WINDOW w AS (PARTITION BY TAIL_NUM, FL_DATE
+                   ORDER BY CRS_DEP_TIME NULLS FIRST, flight_id NULLS FIRST, ARR_DELAY NULLS FIRST,
+                            DEP_DEL15 NULLS FIRST))
+SELECT CASE WHEN has_prev IS NULL THEN 'first_leg'
+            WHEN prev_arr IS NULL OR isnan(prev_arr) THEN 'prev_unknown'
+            WHEN prev_arr >= 15 THEN 'prev_late' ELSE 'prev_on_time' END AS previous_leg,
+       count(*) AS legs, count(*) FILTER (WHERE DEP_DEL15 IN (0, 1)) AS labelled,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed,
+       (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE
+         / nullif(count(*) FILTER (WHERE DEP_DEL15 IN (0, 1)), 0) AS delay_rate
+FROM l GROUP BY 1"""
