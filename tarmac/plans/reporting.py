@@ -340,3 +340,51 @@ SELECT CASE WHEN has_prev IS NULL THEN 'first_leg'
        (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE
          / nullif(count(*) FILTER (WHERE DEP_DEL15 IN (0, 1)), 0) AS delay_rate
 FROM l GROUP BY 1"""
+
+
+def delay_rate_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights and delay rate per 250-mile band of route distance
+    over cleaned flights; ``band_start`` is the band's lower bound in miles."""
+    df = cleaned_flights(spark, tables_dir)
+    band = (F.floor(F.col("DISTANCE") / 250) * 250).cast("int").alias("band_start")
+    return reports.rates_by(df, [band], LABEL)
+
+
+DELAY_RATE_BY_DISTANCE_BAND_SQL = f"""WITH {CLEANED_FLIGHTS_SQL}
+SELECT CAST(floor(DISTANCE / 250) * 250 AS INTEGER) AS band_start, count(*) AS flights,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed,
+       (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE / count(*) AS delay_rate
+FROM cleaned GROUP BY 1"""
+
+
+def aircraft_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aircraft (tail number) and day: legs flown, the first and last scheduled
+    departure (hhmm), legs with a delay label of 1 and legs that arrived 15 or
+    more minutes late.
+
+    Year-guarded legs that were not cancelled and have a tail number and
+    date; repeated deliveries count once. One aggregation keyed by
+    (tail number, date), combined on the map side.
+    """
+    raw = guard(flights(spark, tables_dir), FLIGHTS)
+    legs = (raw.where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
+                      & (F.trim("TAIL_NUM") != "") & F.col("FL_DATE").isNotNull())
+               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY")
+               .distinct())
+    return (legs.groupBy("TAIL_NUM", "FL_DATE")
+                .agg(F.count(F.lit(1)).alias("legs"),
+                     F.min("CRS_DEP_TIME").alias("first_departure"),
+                     F.max("CRS_DEP_TIME").alias("last_departure"),
+                     F.count_if(F.col(LABEL) == 1).alias("delayed_departures"),
+                     F.count_if((F.col("ARR_DELAY") >= 15) & ~F.isnan("ARR_DELAY")).alias("late_arrivals")))
+
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = """
+WITH d AS (SELECT DISTINCT flight_id, TAIL_NUM, FL_DATE, CRS_DEP_TIME, DEP_DEL15, ARR_DELAY FROM flights
+           WHERE YEAR = 2019 AND CANCELLED = 0 AND TAIL_NUM IS NOT NULL AND trim(TAIL_NUM) <> ''
+             AND FL_DATE IS NOT NULL)
+SELECT TAIL_NUM, FL_DATE, count(*) AS legs, min(CRS_DEP_TIME) AS first_departure,
+       max(CRS_DEP_TIME) AS last_departure,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed_departures,
+       count(*) FILTER (WHERE ARR_DELAY >= 15 AND NOT isnan(ARR_DELAY)) AS late_arrivals
+FROM d GROUP BY 1, 2"""

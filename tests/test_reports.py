@@ -53,3 +53,38 @@ def test_hub_split_follows_the_share_of_rows(spark):
            for r in reports.rates_by_lookup_state(df, airports, "label", "origin", hub_share_bp=3000).collect()}
     assert got == {("TX", True): (1, 60, 30), ("AZ", True): (1, 30, 5),
                    ("CA", False): (1, 4, 0), (None, False): (1, 6, 6)}
+
+
+def test_aircraft_legs_on_odd_rows(spark, tmp_path):
+    import datetime
+
+    from tarmac.plans import reporting
+
+    d1, d2 = datetime.date(2019, 3, 1), datetime.date(2019, 3, 2)
+    nan = float("nan")
+    # Made-up legs: tail A flies three legs on d1 (the second delivered twice,
+    # the third with a NaN arrival delay) and one on d2; a cancelled leg, a
+    # 2018 row, a null tail and a blank tail are left out.
+    rows = [
+        (1, 2019, "A", d1, 600, 0.0, 20.0, 0.0),
+        (2, 2019, "A", d1, 900, 1.0, 5.0, 0.0),
+        (2, 2019, "A", d1, 900, 1.0, 5.0, 0.0),
+        (3, 2019, "A", d1, 1300, 1.0, nan, 0.0),
+        (4, 2019, "A", d2, 700, 0.0, 30.0, 0.0),
+        (5, 2019, "A", d1, 1000, None, None, 1.0),
+        (6, 2018, "A", d1, 800, 1.0, 50.0, 0.0),
+        (7, 2019, None, d1, 800, 1.0, 50.0, 0.0),
+        (8, 2019, " ", d1, 800, 1.0, 50.0, 0.0),
+    ]
+    schema = ("flight_id bigint, YEAR int, TAIL_NUM string, FL_DATE date, CRS_DEP_TIME int, "
+              "DEP_DEL15 double, ARR_DELAY double, CANCELLED double")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "flights.parquet"))
+
+    days = {(r["TAIL_NUM"], r["FL_DATE"]): tuple(r)[2:]
+            for r in reporting.aircraft_daily_utilization(spark, str(tmp_path)).collect()}
+    assert days == {("A", d1): (3, 600, 1300, 2, 1), ("A", d2): (1, 700, 700, 0, 1)}
+
+    chain = {r["previous_leg"]: (r["legs"], r["labelled"], r["delayed"])
+             for r in reporting.delay_propagation(spark, str(tmp_path)).collect()}
+    # Leg 2 follows a late arrival (20 min), leg 3 an on-time one (5 min).
+    assert chain == {"first_leg": (2, 2, 0), "prev_late": (1, 1, 1), "prev_on_time": (1, 1, 1)}
