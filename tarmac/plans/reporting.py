@@ -363,13 +363,15 @@ def aircraft_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFram
     more minutes late.
 
     Year-guarded legs that were not cancelled and have a tail number and
-    date; repeated deliveries count once. One aggregation keyed by
-    (tail number, date), combined on the map side.
+    date; repeated deliveries count once. The rows are shuffled once by
+    (tail number, date); the de-duplication and the per-day aggregation both
+    use that partitioning, and a key holds one aircraft's legs of one day.
     """
     raw = guard(flights(spark, tables_dir), FLIGHTS)
     legs = (raw.where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
                       & (F.trim("TAIL_NUM") != "") & F.col("FL_DATE").isNotNull())
                .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY")
+               .repartition("TAIL_NUM", "FL_DATE")
                .distinct())
     return (legs.groupBy("TAIL_NUM", "FL_DATE")
                 .agg(F.count(F.lit(1)).alias("legs"),
