@@ -270,3 +270,16 @@ def previous_leg_delays(df: DataFrame, aircraft: str, day: str, order: list[str]
                    F.count_if(F.col("__y").isin(0, 1)).alias("labelled"),
                    F.count_if(F.col("__y") == 1).alias("delayed"))
               .withColumn("delay_rate", F.col("delayed") / F.when(F.col("labelled") > 0, F.col("labelled"))))
+
+
+def ranked_within(df: DataFrame, group: str, key: str, label: str) -> DataFrame:
+    """Per (group, key): flights, delayed and delay rate, with ``rank`` 1 for the
+    highest delay rate inside each group (ties go to the smaller key).
+
+    The ranking window runs over the aggregate, one row per (group, key),
+    never over the input rows.
+    """
+    rates = rates_by(df, [group, key], label)
+    order = Window.partitionBy(group).orderBy(F.col("delay_rate").desc(), F.col(key).asc_nulls_last())
+    return (rates.withColumn("rank", F.row_number().over(order).cast("int"))
+                 .select(group, "rank", key, "flights", "delayed", "delay_rate"))

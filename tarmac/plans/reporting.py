@@ -390,3 +390,23 @@ SELECT TAIL_NUM, FL_DATE, count(*) AS legs, min(CRS_DEP_TIME) AS first_departure
        count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed_departures,
        count(*) FILTER (WHERE ARR_DELAY >= 15 AND NOT isnan(ARR_DELAY)) AS late_arrivals
 FROM d GROUP BY 1, 2"""
+
+
+def carrier_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers ranked by delay rate within each month 1..12 of cleaned flights
+    (rank 1 is the most delayed); carrier codes trimmed and upper-cased."""
+    df = _in_months(spark, tables_dir).withColumn(
+        "OP_UNIQUE_CARRIER", F.upper(F.trim("OP_UNIQUE_CARRIER")))
+    return reports.ranked_within(df, "MONTH", "OP_UNIQUE_CARRIER", LABEL)
+
+
+CARRIER_MONTHLY_RANK_SQL = f"""WITH {CLEANED_FLIGHTS_SQL},
+r AS (SELECT MONTH, upper(trim(OP_UNIQUE_CARRIER)) AS OP_UNIQUE_CARRIER, count(*) AS flights,
+             count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed,
+             (count(*) FILTER (WHERE DEP_DEL15 = 1))::DOUBLE / count(*) AS delay_rate
+      FROM cleaned WHERE MONTH BETWEEN 1 AND 12 GROUP BY 1, 2)
+SELECT MONTH,
+       CAST(row_number() OVER (PARTITION BY MONTH ORDER BY delay_rate DESC, OP_UNIQUE_CARRIER ASC NULLS LAST)
+            AS INTEGER) AS rank,
+       OP_UNIQUE_CARRIER, flights, delayed, delay_rate
+FROM r"""
