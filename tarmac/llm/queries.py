@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import packing, token_cache, token_files
+from tarmac.llm import language_id, mixing, packing, quality, token_cache, token_files
 from tarmac.session import work_folder
 from tarmac.sources.tables import read_named
 
@@ -42,3 +42,22 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            _tokenizer("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether the quality rules keep it."""
+    return quality.judge(read_named(spark, tables_dir, "documents")).drop("rejected_by")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of every document, sources weighted 3, 1, 2 in turn."""
+    return mixing.mix(read_named(spark, tables_dir, "documents")).drop("draw")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    docs = read_named(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    prototypes = language_id.learn_prototypes(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), prototypes).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
