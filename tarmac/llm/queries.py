@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_id, mixing, packing, quality, token_cache, token_files
+from tarmac.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, quality, token_cache, token_files
 from tarmac.session import work_folder
 from tarmac.sources.tables import read_named
 
@@ -61,3 +61,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prototypes = language_id.learn_prototypes(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), prototypes).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays of each group of equal texts, for every document."""
+    return exact_dedup.exact_duplicates(read_named(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return near_dedup.near_duplicates(read_named(spark, tables_dir, "documents"))
+
+
+def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-equal lines that each line of every document is in, and the line of it to keep."""
+    return line_dedup.duplicate_lines(read_named(spark, tables_dir, "documents"))
