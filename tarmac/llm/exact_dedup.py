@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import chosen_rows, content_key, stored
 from tarmac.operators.joins import broadcast_if_small
 
 # Primes below 2^31. A chunk's sum of bytes times powers stays below 2^53 and so is exact in floating point.
@@ -59,8 +59,8 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = (normalised(text.as_py()) for text in batch.column(1))
         found = [(_print(content), len(content), hashlib.sha256(content).hexdigest()) for content in contents]
         columns = zip(*found) if found else [()] * 3
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
-                                         names=["doc", "print", "bytes", "text_sha256"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
+                                         names=["doc", "content", "print", "bytes", "text_sha256"])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +96,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal if they are the same after A-Z are taken in lower case;
     null counts as empty. The row with the largest id stays, one of them if it
     is repeated; null ids only stay among themselves. Returns the row's id,
-    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the normalised
-    text. Should different texts share a fingerprint, their digests keep them apart.
+    ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` of the normalised
+    text and ``content``, a key of the text as it is. Should different texts share a fingerprint, their digests keep them apart.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), content_key(F.col(text_col)).alias("content"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = stored(texts.mapInArrow(_prints, f"doc {kind}, print long, bytes long, text_sha256 string")
+    rows = stored(texts.mapInArrow(_prints, f"doc {kind}, content long, print long, bytes long, text_sha256 string")
                   .withColumn("row", F.monotonically_increasing_id()), "text-fingerprints")
     differing = broadcast_if_small(stored(_differing(texts.select("text"), rows).withColumn("apart", F.lit(True)), "unequal-fingerprints"))
     own = F.when(F.col("apart"), F.col("text_sha256")).otherwise("")
@@ -110,4 +110,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = stored(rows.groupBy("print", "bytes", "text")
                     .agg(F.max(F.struct("doc", "row")).alias("keep"), F.count("*").alias("group_size")), "text-groups")
     return rows.join(groups, ["print", "bytes", "text"]).select(
-        F.col("doc").alias(id_col), F.col("keep.doc").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+        F.col("doc").alias(id_col), F.col("keep.doc").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "content")
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that stay, with all their columns."""
+    found = exact_duplicates(docs, id_col, text_col).where("kept")
+    return chosen_rows(docs, found.select(F.col(id_col).alias("id"), "content"), id_col, text_col)

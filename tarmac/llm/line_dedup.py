@@ -19,7 +19,7 @@ from tarmac.operators.joins import broadcast_if_small
 
 EDITS = 2
 # Two edits change shorter lines too much to call them the same; those are compared exactly.
-MIN_CHARS = 20
+MIN_CHARS = 50
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -65,12 +65,16 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     """
     band = (1 << (2 * edits + 1)) - 1
 
-    def step(state: Column, at: Column) -> Column:
+    def matches(at: Column) -> Column:
+        """Bit o is set if the character of ``a`` at this place is the one of ``b`` o - edits places further on."""
         char = F.substring(a, at * 4 + 1, F.lit(4))
-        match = F.lit(0)
+        found = F.lit(0)
         for o in range(2 * edits + 1):
-            same = char == F.substring(b, (at + o - edits) * 4 + 1, F.lit(4))
-            match = match.bitwiseOR(F.when(same, F.lit(1 << o)).otherwise(F.lit(0)))
+            same = char == F.substring(b, at * 4 + (4 * (o - edits) + 1), F.lit(4))
+            found = found.bitwiseOR(F.when(same, F.lit(1 << o)).otherwise(F.lit(0)))
+        return found
+
+    def update(state: Column, match: Column) -> Column:
         rows: list[Column] = []
         for e in range(edits + 1):
             row = state[f"e{e}"].bitwiseAND(match)
@@ -80,6 +84,10 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
             rows.append(row.bitwiseAND(F.lit(band)))
         return F.struct(*(row.alias(f"e{e}") for e, row in enumerate(rows)))
 
+    def step(state: Column, at: Column) -> Column:
+        # Once no bit is left the texts are too far apart. The inner fold names the matches, to find them once.
+        return F.when(state[f"e{edits}"] == 0, state).otherwise(F.aggregate(F.array(matches(at)), state, update))
+
     start = F.struct(*(F.lit(((1 << (e + 1)) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)))
     places = F.when(F.length(a) > 0, F.sequence(F.lit(0), (F.length(a) / 4).cast("int") - 1)).otherwise(F.array().cast("array<int>"))
     end = ((F.length(b) - F.length(a)) / 4).cast("int") + edits

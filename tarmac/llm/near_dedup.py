@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import golay
 from tarmac.llm.components import components
 from tarmac.llm.simhash import fingerprints
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import chosen_rows, stored
 
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 MAX_BITS = 4
@@ -57,20 +57,30 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's id, its ``fingerprint`` (16 hexadecimal digits) and ``component_id``.
+    """Each row's id, its ``fingerprint`` (16 hexadecimal digits), ``component_id``, ``kept`` and ``content``.
 
     The component is the smallest id that links lead to, the row's own
     included. Rows with equal fingerprints are linked without being paired,
     texts without words, null or empty, among them. Null ids are never
     smallest; a component of null ids alone has a null id. Repeated rows are
-    returned as often as they occur.
+    returned as often as they occur. One row of each component is ``kept``, one
+    with the smallest id; ``content`` is a key of the row's text.
     """
-    rows = stored(fingerprints(docs, width, id_col, text_col), "fingerprints")
-    classes = stored(rows.groupBy("fingerprint").agg(F.min("doc").alias("least")), "fingerprint-classes")
+    rows = stored(fingerprints(docs, width, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    first = F.struct(F.col("doc").isNull().alias("none"), "doc", "row")
+    classes = stored(rows.groupBy("fingerprint").agg(F.min(first).alias("first")), "fingerprint-classes")
     groups = components(linked_fingerprints(classes))
     grouped = classes.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    grouped = stored(grouped.select("fingerprint", "component", "least"), "fingerprint-groups")
-    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(grouped.join(ids, "component").select("fingerprint", "component_id"), "fingerprint-components")
+    grouped = stored(grouped.select("fingerprint", "component", "first"), "fingerprint-groups")
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    # Stored, so that the join below meets plain tables and can split a fingerprint that many rows share.
+    named = stored(grouped.select("fingerprint", "component").join(firsts, "component"), "fingerprint-components")
     return rows.join(named, "fingerprint").select(
-        F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "content")
+
+
+def one_of_each(docs: DataFrame, width: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each near-duplicate group, with all its columns."""
+    found = near_duplicates(docs, width, id_col, text_col).where("kept")
+    return chosen_rows(docs, found.select(F.col(id_col).alias("id"), "content"), id_col, text_col)

@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import content_key
+
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
 # The bits of every byte value, lowest first, and where each byte of a hash is counted.
@@ -36,12 +38,12 @@ def fingerprint(text: str | None, width: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc`` and ``fingerprint`` (the 64 bits as a signed long) of every row; other columns are not read."""
+    """``doc``, ``content`` (a key of the text) and ``fingerprint`` (the 64 bits as a signed long) of every row; other columns are not read."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), width) for text in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], names=["doc", "content", "fingerprint"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-            .mapInArrow(hashed, f"doc {kind}, fingerprint long"))
+    return (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), content_key(F.col(text_col)).alias("content"))
+            .mapInArrow(hashed, f"doc {kind}, content long, fingerprint long"))

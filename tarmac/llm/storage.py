@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.session import work_folder
 from tarmac.sources.tables import write_table
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver has it, if they see that folder.
+
+    Clusters whose machines don't share it get the package by ``--py-files``.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder below ``spark.checkpoint.dir`` and read it back.
 
@@ -16,3 +28,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = write_table(df, work_folder(df.sparkSession, job))
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def content_key(text: Column) -> Column:
+    """A number that tells rows of one id apart by their texts."""
+    return F.xxhash64(text)
+
+
+def chosen_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``chosen`` names by ``id`` and ``content``, one for each, with all their columns."""
+    keys = broadcast_if_small(stored(chosen.select(F.col("id").alias("_id"), F.col("content").alias("_content")), "chosen-rows"))
+    found = docs.join(keys, F.col(id_col).eqNullSafe(F.col("_id")) & (content_key(F.col(text_col)) == F.col("_content")))
+    return found.dropDuplicates(["_id", "_content"]).select(docs.columns)
