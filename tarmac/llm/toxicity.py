@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,10 +23,10 @@ WORD = re.compile(r"[^\W\d_]+")
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 6, 6
 WORD_BUCKETS, CHAR_BUCKETS, MARK_BUCKETS = 1 << 13, 1 << 12, 1 << 18
-MAX_LABELLED = 8000
+MAX_LABELLED = 5000
 INPUTS = WORD_SIZE + CHAR_SIZE + 2
 
-_MAX_KNOWN = 500_000
+_MAX_KNOWN = 300_000
 _CHUNK_WINDOWS = 4096
 
 
@@ -224,11 +224,16 @@ def window_starts(n_words: int) -> range:
     return range(0, max(1, n_words - STRIDE), STRIDE)
 
 
-def _marked(held: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _spelled(text: str | None) -> Spelling:
+    return spell(words_of(text) or [""])
+
+
+def _marked(held: Iterable[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """For each bucket, how far more toxic texts hold it than chance explains; 0 unless it is far."""
     share = labels.mean()
     among_all, among_toxic = np.zeros(MARK_BUCKETS), np.zeros(MARK_BUCKETS)
     for own, label in zip(held, labels):
+        own = np.unique(own)
         among_all[own] += 1
         among_toxic[own] += label
     far = (among_toxic - share * among_all) / np.sqrt(share * among_all + 1)
@@ -247,16 +252,16 @@ def train(texts: Sequence[str | None], labels: Sequence[int], steps: int = 400,
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(new_weights(seed), none, none, (0.0, float(np.log(share / (1 - share)))))
-    split = [words_of(text) for text in texts]
-    spelled = [spell(words or [""]) for words in split]
-    model = Model(new_weights(seed), _marked([np.unique(own.marks) for own in spelled], labels),
-                  _marked([np.unique(own.mark_runs) for own in spelled], labels))
+    # Texts are spelled anew for each use: together, their spellings would take many times their size.
+    model = Model(new_weights(seed), _marked((_spelled(text).marks for text in texts), labels),
+                  _marked((_spelled(text).mark_runs for text in texts), labels))
     rng = np.random.default_rng(seed)
     windows, answers = [], []
-    for words, own, label in zip(split, spelled, labels):
+    for text, label in zip(texts, labels):
+        words = words_of(text)
         if not words:
             continue
-        weight = np.r_[0, np.cumsum(model.marks(own).sum(axis=1))]
+        weight = np.r_[0, np.cumsum(model.marks(spell(words)).sum(axis=1))]
         starts = np.array(window_starts(len(words)))
         most = starts[np.argmax(weight[np.minimum(starts + WINDOW, len(words))] - weight[starts])]
         for start in {int(most)} | (set() if label else {int(rng.choice(starts))}):
