@@ -10,6 +10,8 @@ compared with a bit-parallel edit distance over the band around the diagonal.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def looks_for(line: Column, edits: int = EDITS) -> Column:
     return F.array(keys)
 
 
+def mostly_equal(a: Column, b: Column, edits: int = EDITS, pieces: int = 8) -> Column:
+    """Whether all but ``edits`` of the equal pieces of ``a`` are in ``b``, each moved by at most ``edits`` places.
+
+    Texts in UTF-32 within ``edits`` edits pass. Most lines that share just a segment don't.
+    """
+    size = F.floor(F.length(a) / (4 * pieces)).cast("int") * 4
+    there = F.lit(0)
+    for number in range(pieces):
+        piece = F.substring(a, size * number + 1, size)
+        moved = [F.substring(b, size * number + (4 * shift + 1), size) == piece
+                 for shift in sorted(range(-edits if number else 0, edits + 1), key=abs)]
+        there = there + reduce(Column.__or__, moved).cast("int")
+    return there >= pieces - edits
+
+
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     """Whether the edit distance of two texts, given in UTF-32, is at most ``edits``.
 
@@ -133,7 +150,7 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CH
                    .groupBy("id").agg(F.encode(F.first("line"), "UTF-32").alias("line")), "compared-lines")
     links = stored(pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
                    .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-                   .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"), "line-links")
+                   .where(F.when(mostly_equal(F.col("line_a"), F.col("line_b"), edits), within_edits(F.col("line_a"), F.col("line_b"), edits))).select("a", "b"), "line-links")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = (distinct.select("id", "digest", "first", "n").join(components(links), F.col("id") == F.col("node"), "left")
