@@ -63,7 +63,7 @@ def streaming_dedup_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = read_named(spark, tables_dir, "flights").schema
     streams.run_dedup(spark, table_files(tables_dir, "flights"), schema, KEY, "ingested_at",
                       f"{run}/flights", f"{run}/checkpoint").awaitTermination()
-    return read_table(spark, f"{run}/flights")
+    return streams.emitted(spark, f"{run}/flights", schema)
 
 
 STREAMING_DEDUP_FLIGHTS_SQL = FLIGHT_DEDUP_SQL
@@ -74,11 +74,11 @@ def streaming_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = work_folder(spark, "streaming_updates_upsert")
     checkpoint_root(spark)
     current = streams.init_current(dedup_by_key(read_named(spark, tables_dir, "flights"), KEY),
-                                   f"{run}/current", KEY)
+                                   f"{run}/current")
     schema = read_named(spark, tables_dir, "flight_updates").schema
     streams.run_upserts(spark, table_files(tables_dir, "flight_updates"), schema, current,
-                        f"{run}/checkpoint", KEY, CORRECTED).awaitTermination()
-    return streams.read_current(spark, current)
+                        f"{run}/checkpoint", KEY).awaitTermination()
+    return streams.read_current(spark, current, KEY, CORRECTED)
 
 
 STREAMING_UPDATES_UPSERT_SQL = FLIGHT_UPDATES_MERGE_SQL

@@ -3,10 +3,9 @@
 Sources are folders (or glob patterns) of Parquet files that grow as rows
 are loaded; each job keeps its progress in a checkpoint folder, so it can
 be stopped and restarted any number of times without losing or repeating
-rows. Sinks are exactly-once: the Parquet file sink's commit log, or
-``foreachBatch`` writes into new folders named by batch and attempt, which
-readers resolve through the batch id or a manifest. Nothing written earlier
-is replaced or deleted.
+rows. A batch that is tried again changes nothing: the Parquet file sink has a
+commit log, and the other sinks only add rows whose repetition readers or the
+next write see. Nothing written earlier is replaced or deleted.
 
 ``trigger_once=True`` (the default) processes everything available and
 stops, which suits scheduled runs; pass ``False`` for a query that keeps
@@ -16,18 +15,24 @@ running and polls for new files.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tarmac.functions.rules import passes_cleaning
 from tarmac.operators.cleaning import conformed_columns
-from tarmac.operators.joins import broadcast_if_small
-from tarmac.operators.merge import latest_changes
+from tarmac.operators.merge import apply_changes, latest_changes
 from tarmac.spec import TableSpec
 
+FINISHED_SCHEMA = "finished_at string, batch_id bigint, attempt string"
+# The date by which a deduplicating stream stores its output.
+LOAD_DATE = "_load_date"
+CHANGE_ORDER = ("changed_at", "update_id")
+
 
 def read_stream(spark: SparkSession, source: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,9 +69,9 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
 
     The counts live in the query's state store (in the checkpoint), so they
     survive restarts. After each batch the full current table is written to
-    a new folder ``<sink>/batch_id=<n>/attempt=<id>``; nothing is replaced,
-    and a retried batch writes identical counts under another attempt.
-    Read the latest counts with :func:`latest_counts`.
+    a new folder ``<sink>/counts/<id>``, which is recorded in ``<sink>/finished``
+    once it is complete; nothing is replaced. Read the latest counts with
+    :func:`latest_counts`.
     """
     cleaned = clean_stream(read_stream(spark, source, schema, max_files_per_trigger), spec)
     counts = (cleaned.where(F.col(month).between(1, 12))
@@ -75,7 +80,11 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
                           F.count_if(F.col(spec.label) == 1).alias("delayed")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{sink}/counts/{attempt}")
+        now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+        finished = spark.createDataFrame([(now, batch_id, attempt)], FINISHED_SCHEMA)
+        finished.coalesce(1).write.mode("append").parquet(f"{sink}/finished")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
@@ -83,24 +92,44 @@ def run_delay_counts(spark: SparkSession, source: str, schema: StructType, spec:
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The counts written by the latest committed batch (one attempt of it)."""
-    df = spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*/attempt=*")
-    last = df.agg(F.max_by(F.struct("batch_id", "attempt"), F.struct("batch_id", "attempt"))).first()[0]
-    return (df.where((F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"]))
-              .drop("batch_id", "attempt"))
+    """The counts that were completed last; a write that broke off is never read."""
+    finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{sink}/finished")
+    attempt = finished.agg(F.max_by("attempt", F.struct("finished_at", "batch_id"))).first()[0]
+    return spark.read.parquet(f"{sink}/counts/{attempt}")
 
 
 def run_dedup(spark: SparkSession, source: str, schema: StructType, key: str, event_time: str, sink: str,
-              checkpoint: str, delay: str = "1 hour", trigger_once: bool = True,
+              checkpoint: str, trigger_once: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit each key once. Copies of a row share ``event_time`` and arrive
-    together, so remembered keys are kept only until the watermark passes
-    their event time: the state stays bounded however long the stream runs."""
+    """Emit each key once, in whatever order the files arrive.
+
+    Copies of a row share ``event_time``, so the output is stored by its date
+    and a batch is compared only with what was emitted for the dates it
+    holds. There is no watermark and so no row is too late. A batch that is
+    tried again finds its own rows there and adds nothing. Read the rows with
+    :func:`emitted`.
+    """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    unique = stream.withWatermark(event_time, delay).dropDuplicates([key, event_time])
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger_once, sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date(event_time), F.lit("1970-01-01").cast("date"))
+        fresh = batch.dropDuplicates([key]).withColumn(LOAD_DATE, day)
+        days = [row[0] for row in fresh.select(LOAD_DATE).distinct().collect()]
+        try:
+            before = spark.read.schema(fresh.schema).parquet(sink).where(F.col(LOAD_DATE).isin(days))
+            known = before.select(F.col(key).alias("_known"))
+            fresh = fresh.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        fresh.write.mode("append").partitionBy(LOAD_DATE).parquet(sink)
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger_once)
+
+
+def emitted(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows a deduplicating stream has emitted."""
+    return spark.read.schema(StructType([*schema.fields, StructField(LOAD_DATE, DateType())])).parquet(sink).drop(LOAD_DATE)
 
 
 def scheduled_departure(date: str = "FL_DATE", hhmm: str = "CRS_DEP_TIME") -> Column:
@@ -135,115 +164,62 @@ def run_windowed_delays(spark: SparkSession, source: str, schema: StructType, si
     return _start(writer, trigger_once, sink)
 
 
-# Hidden columns of the stored current table: the change last applied to
-# each row, whether that change deleted it, and the row's key bucket.
-APPLIED_AT, APPLIED_ID, DELETED, BUCKET = "_applied_at", "_applied_id", "_deleted", "_bucket"
-MANIFEST_SCHEMA = "bucket int, version string, batch bigint"
+def init_current(base: DataFrame, path: str) -> str:
+    """Store ``base`` (one row per key) as the current table of a new folder.
 
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _record(spark: SparkSession, path: str, buckets: list[int], version: str, batch: int) -> None:
-    rows = [(int(b), version, batch) for b in buckets]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{path}/manifest")
-
-
-def _latest_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Per bucket, the version holding its current rows."""
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    return (manifest.groupBy("bucket")
-                    .agg(F.max_by("version", F.struct("batch", "version")).alias("version"))
-                    .withColumnRenamed("bucket", BUCKET))
+    The folder holds the base, which never changes, and the changes applied to
+    it since, which are only ever added to.
+    """
+    base.write.mode("errorifexists").parquet(f"{path}/base")
+    return path
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", f"{path}/versions").parquet(f"{path}/versions/version=*")
+def upsert_batch(changes: DataFrame, path: str, key: str, order: tuple[str, ...] = CHANGE_ORDER) -> None:
+    """Add one batch of changes to a current table: the latest of each key, and nothing else, is written.
 
+    Which change holds is settled by ``order`` when the table is read, so late
+    deliveries, repeated batches and new checkpoints all end in the same table.
+    """
+    latest_changes(changes, key, list(order)).write.mode("append").parquet(f"{path}/changes")
 
-def init_current(base: DataFrame, path: str, key: str, buckets: int = 64) -> str:
-    """Store ``base`` (one row per key) as the current table, bucketed by key.
 
-    The table lives in versions: ``<path>/versions/version=<v>`` folders that
-    are written once and never changed, and an append-only manifest naming
-    each bucket's current version.
-    """
-    spark = base.sparkSession
-    out = (base.withColumn(APPLIED_AT, F.lit(None).cast("timestamp"))
-               .withColumn(APPLIED_ID, F.lit(None).cast("bigint"))
-               .withColumn(DELETED, F.lit(False))
-               .withColumn(BUCKET, _bucket(key, buckets)))
-    out.write.mode("errorifexists").parquet(f"{path}/versions/version=base")
-    present = [r[0] for r in _versions(spark, path).select(BUCKET).distinct().collect()]
-    _record(spark, path, present, "base", -1)
-    return path
+def stored_changes(spark: SparkSession, path: str, key: str, order: tuple[str, ...] = CHANGE_ORDER) -> DataFrame | None:
+    """The latest stored change of each key; None if no batch has come yet."""
+    try:
+        return latest_changes(spark.read.parquet(f"{path}/changes"), key, list(order))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows: deleted rows and bookkeeping columns left out."""
-    current = _versions(spark, path).join(F.broadcast(_latest_versions(spark, path)),
-                                          on=[BUCKET, "version"], how="left_semi")
-    return current.where(~F.col(DELETED)).drop(APPLIED_AT, APPLIED_ID, DELETED, BUCKET, "version")
+def read_current(spark: SparkSession, path: str, key: str, values: list[str]) -> DataFrame:
+    """The current rows: the base with the latest change of each key applied."""
+    base, changes = spark.read.parquet(f"{path}/base"), stored_changes(spark, path, key)
+    return base if changes is None else apply_changes(base, changes, key, values)
 
 
-def upsert_batch(spark: SparkSession, changes: DataFrame, path: str, key: str, values: list[str],
-                 buckets: int = 64, batch_id: int = 0, changed_at: str = "changed_at",
-                 change_id: str = "update_id", kind: str = "change_type", update: str = "update",
-                 delete: str = "delete") -> None:
-    """Apply one batch of changes to the stored current table.
+def compact_current(spark: SparkSession, path: str, target: str, key: str) -> str:
+    """Copy a current table to the new folder ``target`` with one change a key.
 
-    Within the batch the latest change per key wins. A change is applied to
-    a row only if it is newer, by (changed_at, change id), than the change
-    the row last took, so late deliveries never override newer changes and
-    a retried batch changes nothing. Deletes leave a tombstone, so a newer
-    update can still restore the row. Only the buckets holding changed keys
-    are read; their new rows go to a new version folder, and the manifest
-    then points those buckets at it. Nothing is overwritten or deleted: a
-    stop before the manifest entry leaves an unread folder.
+    Run it when a table has gathered many changes, between two runs of the
+    stream, and let the next run go on in ``target``.
     """
-    winners = latest_changes(changes, key, [changed_at, change_id]).withColumn(BUCKET, _bucket(key, buckets))
-    touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    latest = _latest_versions(spark, path).where(F.col(BUCKET).isin(touched))
-    current = (_versions(spark, path).join(F.broadcast(latest), on=[BUCKET, "version"], how="left_semi")
-                                     .drop("version"))
-    incoming = winners.select(F.col(key), F.col(changed_at).alias("__at"), F.col(change_id).alias("__id"),
-                              F.col(kind).alias("__kind"), *[F.col(v).alias(f"__new_{v}") for v in values])
-    joined = current.join(broadcast_if_small(incoming, materialize=True), on=key, how="left")
-    newer = (F.col("__at").isNotNull()
-             & (F.col(APPLIED_AT).isNull()
-                | (F.col("__at") > F.col(APPLIED_AT))
-                | ((F.col("__at") == F.col(APPLIED_AT)) & (F.col("__id") > F.col(APPLIED_ID)))))
-    take = newer & F.col("__kind").isin(update, delete)
-    cols = []
-    for c in current.columns:
-        if c in values:
-            cols.append(F.when(take & (F.col("__kind") == update), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == APPLIED_AT:
-            cols.append(F.when(take, F.col("__at")).otherwise(F.col(c)).alias(c))
-        elif c == APPLIED_ID:
-            cols.append(F.when(take, F.col("__id")).otherwise(F.col(c)).alias(c))
-        elif c == DELETED:
-            cols.append(F.when(take, F.col("__kind") == delete).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    version = f"{batch_id:012d}_{uuid.uuid4().hex[:12]}"
-    joined.select(*cols).write.mode("errorifexists").parquet(f"{path}/versions/version={version}")
-    written = [r[0] for r in spark.read.parquet(f"{path}/versions/version={version}")
-                                  .select(BUCKET).distinct().collect()]
-    _record(spark, path, written, version, batch_id)
+    init_current(spark.read.parquet(f"{path}/base"), target)
+    changes = stored_changes(spark, path, key)
+    if changes is not None:
+        changes.write.mode("errorifexists").parquet(f"{target}/changes")
+    return target
 
 
 def run_upserts(spark: SparkSession, source: str, schema: StructType, path: str, checkpoint: str, key: str,
-                values: list[str], buckets: int = 64, trigger_once: bool = True,
+                trigger_once: bool = True,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply corrections to the stored current table as they arrive."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, path, key, values, buckets, batch_id=batch_id)
+        upsert_batch(batch, path, key)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)

@@ -70,7 +70,7 @@ def test_dedup_stream_emits_each_flight_once(spark, raw):
     for i, part in enumerate(_slices(raw, "ingested_at", 3)):
         _arrive(part, landing, f"part{i}")
         streams.run_dedup(spark, f"{landing}/*", raw.schema, "flight_id", "ingested_at", sink, ck).awaitTermination()
-    got = spark.read.parquet(sink)
+    got = streams.emitted(spark, sink, raw.schema)
     assert got.count() == raw.select("flight_id").distinct().count()
     assert got.groupBy("flight_id").count().where("count > 1").count() == 0
 
@@ -80,19 +80,52 @@ def test_upserts_match_the_batch_merge_with_late_changes(spark, sf0001, raw):
     root = tempfile.mkdtemp(prefix="tarmac-stream-")
     landing, current, ck = f"{root}/landing", f"{root}/current", f"{root}/ck"
     base = dedup_by_key(raw, "flight_id")
-    streams.init_current(base, current, "flight_id", buckets=8)
+    streams.init_current(base, current)
     # Changes arrive by received time, so a change can come after a newer one.
+    # The last part is read with a new checkpoint, which counts batches from 0 again.
     for i, part in enumerate(_slices(updates, "received_at", 3)):
         _arrive(part, landing, f"part{i}")
-        streams.run_upserts(spark, f"{landing}/*", updates.schema, current, ck, "flight_id", CORRECTED,
-                            buckets=8).awaitTermination()
-    got = streams.read_current(spark, current).select(*raw.columns)
-    expected = merge_updates(base, updates)
-    assert sorted(got.collect()) == sorted(expected.collect())
-    # Applying every change once more leaves the table unchanged.
-    streams.upsert_batch(spark, updates, current, "flight_id", CORRECTED, buckets=8, batch_id=99)
-    again = streams.read_current(spark, current).select(*raw.columns)
-    assert sorted(again.collect()) == sorted(expected.collect())
+        streams.run_upserts(spark, f"{landing}/*", updates.schema, current, f"{ck}{i // 2}", "flight_id").awaitTermination()
+    expected = sorted(merge_updates(base, updates).collect())
+    assert sorted(streams.read_current(spark, current, "flight_id", CORRECTED).select(*raw.columns).collect()) == expected
+    # Applying every change once more leaves the table unchanged, and so does compacting it.
+    streams.upsert_batch(updates, current, "flight_id")
+    compacted = streams.compact_current(spark, current, f"{root}/compacted", "flight_id")
+    assert spark.read.parquet(f"{compacted}/changes").count() == updates.select("flight_id").distinct().count()
+    for path in (current, compacted):
+        assert sorted(streams.read_current(spark, path, "flight_id", CORRECTED).select(*raw.columns).collect()) == expected
+
+
+def test_a_batch_of_changes_writes_only_its_changes(spark, raw):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    schema = "flight_id long, update_id long, changed_at timestamp, change_type string, DEP_DELAY double, DEP_DEL15 double, CANCELLED double, AIR_TIME double"
+    flight = raw.where("flight_id is not null").first()["flight_id"]
+    rows = [(flight, i, datetime.datetime(2019, 1, 1 + i % 3), "update", float(i), 0.0, 0.0, 9.0) for i in range(9)]
+    streams.init_current(dedup_by_key(raw, "flight_id"), root + "/current")
+    streams.upsert_batch(spark.createDataFrame(rows, schema), root + "/current", "flight_id")
+    assert spark.read.parquet(root + "/current/changes").count() == 1
+    row, = streams.read_current(spark, root + "/current", "flight_id", CORRECTED).where(F.col("flight_id") == flight).collect()
+    assert row["DEP_DELAY"] == 8.0
+
+
+def test_dedup_keeps_new_flights_that_arrive_late(spark):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    schema = "flight_id long, ingested_at timestamp"
+    day = lambda n: datetime.datetime(2019, 1, n)
+    for i, rows in enumerate([[(1, day(10))], [(2, day(5)), (3, day(11)), (1, day(10))], [(2, day(5)), (4, None)]]):
+        part = spark.createDataFrame(rows, schema)
+        _arrive(part, f"{root}/landing", f"part{i}")
+        streams.run_dedup(spark, f"{root}/landing/*", part.schema, "flight_id", "ingested_at", f"{root}/out", f"{root}/ck").awaitTermination()
+    assert sorted(row.flight_id for row in streams.emitted(spark, f"{root}/out", part.schema).collect()) == [1, 2, 3, 4]
+
+
+def test_counts_of_an_unfinished_write_are_not_read(spark, raw):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    _arrive(raw, f"{root}/landing", "all")
+    streams.run_delay_counts(spark, f"{root}/landing/*", raw.schema, FLIGHTS, f"{root}/out", f"{root}/ck").awaitTermination()
+    expected = sorted(streams.latest_counts(spark, f"{root}/out").collect())
+    spark.createDataFrame([(1, 1, 1)], "MONTH int, flights long, delayed long").write.parquet(f"{root}/out/counts/{'f' * 32}")
+    assert sorted(streams.latest_counts(spark, f"{root}/out").collect()) == expected and len(expected) > 1
 
 
 def test_windowed_delays_drop_rows_behind_the_watermark(spark):
