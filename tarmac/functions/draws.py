@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 _TWO_53 = float(1 << 53)
 
+# exp(-rate), where the cumulative probabilities start, is zero in floating point not far above it.
+MAX_POISSON_RATE = 700
+
 
 def uniform(purpose: str, seed: int, *keys: Column | str) -> Column:
     """Uniform double in [0, 1) determined by (purpose, seed, keys)."""
@@ -36,17 +39,18 @@ def poisson_cut_points(rate: float) -> list[float]:
     """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... until they reach 1."""
     if rate < 0:
         raise ValueError("a Poisson rate cannot be negative")
+    if rate > MAX_POISSON_RATE:
+        raise ValueError(f"a Poisson rate cannot exceed {MAX_POISSON_RATE}")
     cuts: list[float] = []
     term = math.exp(-rate)
     total = term
     k = 0
-    while total < 1.0 - 1e-17 and k < 10_000:
+    # Beyond the rate the terms only shrink, so a sum that no longer grows never will.
+    while total < 1.0 and (k < rate or total + term * rate / (k + 1) > total):
         cuts.append(total)
         k += 1
         term *= rate / k
         total += term
-        if term == 0.0:
-            break
     return cuts
 
 

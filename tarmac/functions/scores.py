@@ -20,7 +20,9 @@ PEAK_MONTHS = (6, 7, 12)
 
 def seasonal_distance_score(month: str = "MONTH", distance: str = "DISTANCE") -> Column:
     peak = F.when(F.col(month).isin(*PEAK_MONTHS), F.lit(30)).otherwise(F.lit(0))
-    raw = (F.lit(5) + peak + F.floor(F.col(distance) / 100)).cast("double") / 100.0
+    # Far beyond the distance that gives the highest score; an infinite one has no whole part.
+    capped = F.when(F.isnan(distance) | (F.col(distance) <= 1e6), F.col(distance)).when(F.col(distance) > 1e6, F.lit(1e6))
+    raw = (F.lit(5) + peak + F.floor(capped / 100)).cast("double") / 100.0
     return F.least(raw, F.lit(1.0))
 
 

@@ -148,7 +148,7 @@ def ranked_scores(df: DataFrame, label: str, score: Column | str,
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in hist.approxQuantile("score", probs, 1.0 / (4 * buckets))
                    if c == c and c not in (float("inf"), float("-inf"))})
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket",
                           handleInvalid="keep").transform(hist)
     totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
@@ -207,7 +207,7 @@ def roc_auc_binned(df: DataFrame, label: str, score: Column | str,
     probs = [i / max_points for i in range(1, max_points)]
     cuts = sorted({c for c in scored.approxQuantile("score", probs, 1.0 / (10 * max_points))
                    if c == c and c not in (float("inf"), float("-inf"))})
-    splits = [float("-inf"), *cuts[: max_points - 1], float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     bins = (Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep")
             .transform(scored)
             .groupBy("bin").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")))
