@@ -176,7 +176,7 @@ class Model:
         if new:
             start, spelled = len(known), spell(new)
             if start + len(new) > len(self._vectors):
-                self._vectors = np.concatenate([self._vectors[:start], np.zeros((start + 2 * len(new), INPUTS), np.float32)])
+                self._vectors = np.concatenate([self._vectors[:start], np.zeros((len(self._vectors) + len(new), INPUTS), np.float32)])
             sums = np.add.reduceat(self.weights["char"][spelled.runs], spelled.starts, axis=0)
             self._vectors[start:start + len(new)] = np.concatenate(
                 [self.weights["word"][spelled.words], sums / spelled.counts[:, None], self.marks(spelled)], axis=1)
