@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-A word enters the network as a vector for the word, the mean of vectors for
+A word, its letters alone, enters the network as a vector for the word, the mean of vectors for
 its runs of three bytes, and two marks: how much more often toxic training
 texts hold the word than others do, and the same for its runs of five bytes. The network reads windows of words that overlap
 by half; its largest output over all windows of a text is the text's score.
@@ -9,25 +9,27 @@ Everything is trained in numpy on the driver, on a bounded sample of labels.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 6, 6
 WORD_BUCKETS, CHAR_BUCKETS, MARK_BUCKETS = 1 << 13, 1 << 12, 1 << 18
 MAX_LABELLED = 5000
 INPUTS = WORD_SIZE + CHAR_SIZE + 2
 
-_MAX_KNOWN = 300_000
-_CHUNK_WINDOWS = 4096
+_MAX_KNOWN = 500_000
+_CHUNK_WINDOWS = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -139,8 +141,8 @@ class Spelling:
 
 
 def spell(words: Sequence[str]) -> Spelling:
-    """The spelling of one or more words, hashed together."""
-    whole = [f"<{word}>".encode("utf-8", "replace") for word in words]
+    """The spelling of one or more words, hashed together. Only letters count; words without any are all spelled alike."""
+    whole = [f"<{_NO_LETTERS.sub('', word).lower() or '0'}>".encode("utf-8", "replace") for word in words]
     hashes = np.fromiter(map(zlib.crc32, whole), np.int64, len(whole))
     counts = np.fromiter(map(len, whole), np.int64, len(whole)) - 2
     letters = np.frombuffer(b"  ".join(whole) + b"  ", np.uint8).astype(np.int64)
@@ -152,6 +154,19 @@ def spell(words: Sequence[str]) -> Spelling:
                     five * 2654435761 % (2 ** 31 - 1) % MARK_BUCKETS, starts, counts)
 
 
+class _Numbers(dict):
+    """Numbers words from 1 in the order they are first asked for; ``new`` holds those not yet spelled."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self) + 1
+        return number
+
+
 @dataclass
 class Model:
     """Trained weights, the marks of words and of runs of bytes, and the scale from outputs to chances."""
@@ -160,7 +175,7 @@ class Model:
     word_marks: np.ndarray
     run_marks: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
-    _known: dict[str, int] = field(default_factory=dict, repr=False)
+    _known: _Numbers = field(default_factory=_Numbers, repr=False)
     _vectors: np.ndarray = field(default_factory=lambda: np.zeros((1024, INPUTS), np.float32), repr=False)
 
     def marks(self, spelled: Spelling) -> np.ndarray:
@@ -168,46 +183,50 @@ class Model:
         return np.stack([self.word_marks[spelled.marks], np.maximum.reduceat(self.run_marks[spelled.mark_runs], spelled.starts)], axis=1)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
-        """Rows of ``_vectors`` that hold the words; new ones are added together."""
-        known = self._known
-        if len(known) > _MAX_KNOWN:
-            known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in known]
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+
+    def _table(self) -> np.ndarray:
+        """The vector of every numbered word; that of 0, no word, is zero."""
+        new = self._known.new
         if new:
-            start, spelled = len(known), spell(new)
-            if start + len(new) > len(self._vectors):
+            end, spelled = len(self._known) + 1, spell(new)
+            start = end - len(new)
+            if end > len(self._vectors):
                 self._vectors = np.concatenate([self._vectors[:start], np.zeros((len(self._vectors) + len(new), INPUTS), np.float32)])
             sums = np.add.reduceat(self.weights["char"][spelled.runs], spelled.starts, axis=0)
-            self._vectors[start:start + len(new)] = np.concatenate(
+            self._vectors[start:end] = np.concatenate(
                 [self.weights["word"][spelled.words], sums / spelled.counts[:, None], self.marks(spelled)], axis=1)
-            known.update(zip(new, range(start, start + len(new))))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            new.clear()
+        return self._vectors
 
     def raw(self, texts: Sequence[str | None]) -> np.ndarray:
         """The largest output over the windows of each text."""
         found = np.full(len(texts), -np.inf)
         waiting: list[np.ndarray] = []
-        owners: list[int] = []
-        for owner, text in enumerate(texts):
+        counts: list[int] = []
+        first = n_windows = 0
+        for place, text in enumerate(texts, start=1):
             numbers = self._numbers(words_of(text))
-            for start in window_starts(len(numbers)):
-                waiting.append(self._vectors[numbers[start:start + WINDOW]])
-                owners.append(owner)
-                if len(waiting) == _CHUNK_WINDOWS:
-                    self._settle(waiting, owners, found)
-        if waiting:
-            self._settle(waiting, owners, found)
+            counts.append(len(window_starts(len(numbers))))
+            waiting += numbers, np.zeros(STRIDE * (counts[-1] + 1) - len(numbers), np.int64)
+            n_windows += counts[-1]
+            if n_windows >= _CHUNK_WINDOWS or place == len(texts):
+                self._settle(np.concatenate(waiting), np.array(counts), found[first:place])
+                waiting, counts, first, n_windows = [], [], place, 0
+                if len(self._known) > _MAX_KNOWN:
+                    self._known = _Numbers()
         return found
 
-    def _settle(self, waiting: list[np.ndarray], owners: list[int], found: np.ndarray) -> None:
-        lengths = np.array([len(window) for window in waiting])
-        there = (np.arange(WINDOW)[:, None] < lengths).astype(np.float32)
-        vectors = np.zeros((len(waiting), WINDOW, INPUTS), np.float32)
-        vectors[there.T > 0] = np.concatenate(waiting)
+    def _settle(self, numbers: np.ndarray, counts: np.ndarray, found: np.ndarray) -> None:
+        """Outputs of texts with ``counts`` windows, whose numbered words are each filled up to the last window's end."""
+        table, halves = self._table(), numbers.reshape(-1, STRIDE)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = np.arange(len(owners)) + owners  # a text has one half more than it has windows
         weights = {name: value.astype(np.float32) for name, value in self.weights.items() if name not in ("word", "char")}
-        np.maximum.at(found, owners, outputs(np.ascontiguousarray(vectors.transpose(1, 0, 2)), there, weights))
-        waiting.clear()
-        owners.clear()
+        for at in range(0, len(starts), _CHUNK_WINDOWS):
+            own = starts[at:at + _CHUNK_WINDOWS]
+            words = np.concatenate([halves[own], halves[own + 1]], axis=1).T
+            np.maximum.at(found, owners[at:at + _CHUNK_WINDOWS], outputs(table[words], (words > 0).astype(np.float32), weights))
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
         """Chances from 0 to 1; a text without words, or null, is scored as an empty window."""
@@ -216,7 +235,7 @@ class Model:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    return (text or "").split()
 
 
 def window_starts(n_words: int) -> range:
@@ -224,18 +243,16 @@ def window_starts(n_words: int) -> range:
     return range(0, max(1, n_words - STRIDE), STRIDE)
 
 
-def _spelled(text: str | None) -> Spelling:
-    return spell(words_of(text) or [""])
-
-
-def _marked(held: Iterable[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For each bucket, how far more toxic texts hold it than chance explains; 0 unless it is far."""
+def _marked(texts: Sequence[str | None], labels: np.ndarray) -> np.ndarray:
+    """For each bucket of words, and of runs, how far more toxic texts hold it than chance explains; 0 unless it is far."""
     share = labels.mean()
-    among_all, among_toxic = np.zeros(MARK_BUCKETS), np.zeros(MARK_BUCKETS)
-    for own, label in zip(held, labels):
-        own = np.unique(own)
-        among_all[own] += 1
-        among_toxic[own] += label
+    among_all, among_toxic = np.zeros((2, MARK_BUCKETS)), np.zeros((2, MARK_BUCKETS))
+    for text, label in zip(texts, labels):
+        spelled = spell(list(set(words_of(text))) or [""])
+        for kind, buckets in enumerate((spelled.marks, spelled.mark_runs)):
+            own = np.unique(buckets)
+            among_all[kind, own] += 1
+            among_toxic[kind, own] += label
     far = (among_toxic - share * among_all) / np.sqrt(share * among_all + 1)
     return np.where((far > 3) & (among_toxic > 2), np.minimum(far, 9) / 3, 0.0)
 
@@ -252,16 +269,15 @@ def train(texts: Sequence[str | None], labels: Sequence[int], steps: int = 400,
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(new_weights(seed), none, none, (0.0, float(np.log(share / (1 - share)))))
-    # Texts are spelled anew for each use: together, their spellings would take many times their size.
-    model = Model(new_weights(seed), _marked((_spelled(text).marks for text in texts), labels),
-                  _marked((_spelled(text).mark_runs for text in texts), labels))
+    model = Model(new_weights(seed), *_marked(texts, labels))
     rng = np.random.default_rng(seed)
     windows, answers = [], []
     for text, label in zip(texts, labels):
         words = words_of(text)
         if not words:
             continue
-        weight = np.r_[0, np.cumsum(model.marks(spell(words)).sum(axis=1))]
+        numbers = model._numbers(words)
+        weight = np.r_[0, np.cumsum(model._table()[numbers, -2:].sum(axis=1))]
         starts = np.array(window_starts(len(words)))
         most = starts[np.argmax(weight[np.minimum(starts + WINDOW, len(words))] - weight[starts])]
         for start in {int(most)} | (set() if label else {int(rng.choice(starts))}):
@@ -293,8 +309,9 @@ def train(texts: Sequence[str | None], labels: Sequence[int], steps: int = 400,
             first, second = moments.get(name, (0.0, 0.0))
             moments[name] = first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
             weights[name] = weights[name] * (1 - 1e-3) - 0.01 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+    model = Model(weights, model.word_marks, model.run_marks)  # without the vectors from before the training
     model.scale = _fit_scale(model.raw(texts), labels)
-    return model
+    return Model(weights, model.word_marks, model.run_marks, model.scale)
 
 
 def _fit_scale(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -314,9 +331,17 @@ def learn(labelled: DataFrame, most: int = MAX_LABELLED, id_col: str = "doc_id",
     return train([row.text for row in rows], [row.label for row in rows])
 
 
+@lru_cache(maxsize=1)
+def _loaded(content: bytes) -> Model:
+    """The model of a Python worker, kept with the word vectors it has made from task to task."""
+    return pickle.loads(content)
+
+
 def toxicity(text: Column, model: Model) -> Column:
     """The score of a text, from 0 to 1; null and empty texts have one too."""
+    content = pickle.dumps(model)
+
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts.tolist()), dtype="float64")
+        return pd.Series(_loaded(content).scores(texts.tolist()), dtype="float64")
 
     return F.pandas_udf(score, "double")(text)
