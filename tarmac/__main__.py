@@ -3,6 +3,7 @@
     python -m tarmac list
     python -m tarmac run delays_by_month /data/tables
     python -m tarmac run clean_table /data/tables --out /data/results/clean_table
+    python -m tarmac prepare /data/exports /data/prepared
     spark-submit --py-files tarmac.zip -m tarmac run route_delay_summary s3a://bucket/tables
 
 Without ``--out`` the first rows are shown; with it the whole result is
@@ -22,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import tarmac.plans
+from tarmac.plans.ingest import prepare_csv
 
 
 # Functions of (spark, tables_dir) that give a job its input rather than a result.
@@ -54,7 +56,13 @@ def main(argv: list[str] | None = None) -> None:
     explain = sub.add_parser("explain", help="print a job's physical plan")
     explain.add_argument("job")
     explain.add_argument("tables_dir")
+    prepare = sub.add_parser("prepare", help="clean CSV exports into a Parquet snapshot")
+    prepare.add_argument("csv", help="file, folder or pattern, as a path or URI")
+    prepare.add_argument("out", help="new folder for the snapshot and the checks beside it")
     args = parser.parse_args(argv)
+    if args.command == "prepare":
+        print(prepare_csv(SparkSession.builder.appName("tarmac-prepare").getOrCreate(), args.csv, args.out))
+        return
     available = jobs()
     if args.command == "list":
         for name, fn in available.items():

@@ -106,31 +106,26 @@ def flight_report(df: DataFrame, label: str, month: str = "MONTH", weekday: str
                   distance: str = "DISTANCE") -> DataFrame:
     """The four delay reports in one long table: report, key_value, label, value.
 
-    All four come from one aggregate over (month, weekday, label), so the
-    cleaned rows are scanned once; the aggregate has at most a few hundred
-    rows whatever the input size.
+    The rows are scanned once, into one aggregate over (month, weekday, label)
+    of at most a few hundred rows; each of those gives its share to every
+    report it belongs to, and one more aggregate sums the shares.
     """
     cube = (df.groupBy(month, weekday, label)
               .agg(F.count(F.lit(1)).alias("n"), F.sum(distance).alias("dist")))
-    by_month = (cube.groupBy(month).agg(F.sum("n").alias("v"))
-                    .select(F.lit("rows_by_month").alias("report"), F.col(month).alias("key_value"),
-                            F.lit(None).cast("string").alias("label"), F.col("v").cast("double").alias("value")))
-    delayed = cube.where(F.col(label) == 1)
-    delays_month = (delayed.groupBy(month).agg(F.sum("n").alias("v"))
-                           .select(F.lit("delays_by_month").alias("report"), F.col(month).alias("key_value"),
-                                   F.lit(None).cast("string").alias("label"),
-                                   F.col("v").cast("double").alias("value")))
-    delays_weekday = (delayed.groupBy(weekday).agg(F.sum("n").alias("v"))
-                             .select(F.lit("delays_by_weekday").alias("report"),
-                                     F.col(weekday).alias("key_value"),
-                                     weekday_name(weekday).alias("label"),
-                                     F.col("v").cast("double").alias("value")))
-    mean_distance = (cube.groupBy(label).agg((F.sum("dist") / F.sum("n")).alias("v"))
-                         .select(F.lit("mean_distance_by_label").alias("report"),
-                                 F.col(label).alias("key_value"), class_name(label).alias("label"),
-                                 F.col("v").alias("value")))
-    out = by_month.unionByName(delays_month).unionByName(delays_weekday).unionByName(mean_distance)
-    return out.orderBy("report", F.col("key_value").asc_nulls_first())
+
+    def share(report: str, key: str) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.col(key).cast("int").alias("key_value"), "n", "dist")
+
+    always = F.array(share("rows_by_month", month), share("mean_distance_by_label", label))
+    if_delayed = F.array(share("delays_by_month", month), share("delays_by_weekday", weekday))
+    shares = cube.select(F.inline(F.when(F.col(label) == 1, F.concat(always, if_delayed)).otherwise(always)))
+    rows, report = F.sum("n").cast("double"), F.col("report")
+    return (shares.groupBy("report", "key_value")
+                  .agg(F.when(report == "mean_distance_by_label", F.sum("dist") / rows).otherwise(rows).alias("value"))
+                  .select("report", "key_value",
+                          F.when(report == "delays_by_weekday", weekday_name("key_value"))
+                           .when(report == "mean_distance_by_label", class_name("key_value")).alias("label"), "value")
+                  .orderBy("report", F.col("key_value").asc_nulls_first()))
 
 
 def departure_hour(hhmm: str = "CRS_DEP_TIME") -> Column:

@@ -5,20 +5,14 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its Greenwald-Khanna summaries (``percentile_approx``); both are
 partial aggregates, merged across partitions like any sum.
 
-Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982), which are
-mergeable (Agarwal et al., 2012): each partition keeps at most ``k``
-counters while it streams its rows, and the per-partition summaries are
-summed by value in an ordinary aggregation. Every estimate undercounts the
-true count by at most N / (k + 1) for N rows, so reporting values whose
-estimate reaches ``share - 1/(k+1)`` of N finds every value holding at
-least ``share`` of the rows and none holding less than that bound.
+Heavy hitters use its frequent-items sketch (``approx_top_k``), which keeps a
+bounded number of counters whatever the number of values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +37,15 @@ def approx_quantiles(df: DataFrame, group: str, measures: dict[str, str], probab
                      .select(group, F.col("q"), *[F.col(name) for name in measures]))
 
 
-def heavy_hitters(df: DataFrame, value: Column, share: float, k: int) -> DataFrame:
-    """Values holding at least ``share`` of the rows, with estimated counts.
+def heavy_hitters(df: DataFrame, value: Column, share: float, counters: int = 10_000) -> DataFrame:
+    """Values holding at least ``share`` of the rows, with estimated counts, in one aggregation.
 
-    Per partition, a Misra-Gries summary of at most ``k`` counters; the
-    summaries are summed by value. Estimates undercount by at most
-    N / (k + 1). Reported: values whose estimate is at least
-    (share - 1/(k+1)) N. Nulls are not counted as a value.
+    With ``counters`` tracked values, estimates are off by a few rows in every
+    ``counters`` at most. Nulls count as rows but are not reported.
     """
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined here so it travels to the workers by value, needing only pandas there.
-        counters: dict = {}
-        for batch in batches:
-            for item, count in batch["value"].value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({"value": pd.Series(list(counters.keys()), dtype=object),
-                            "estimate": pd.Series(list(counters.values()), dtype="int64")})
-
-    values = df.select(value.cast("string").alias("value"))
-    total = values.count()
-    summaries = values.mapInPandas(misra_gries, "value string, estimate long")
-    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("count_approx"))
-    floor = (share - 1.0 / (k + 1)) * total
-    return merged.where(F.col("count_approx") >= F.lit(floor))
+    most = 2 * math.ceil(1 / share)  # more than can hold the share, nulls and estimates just above it included
+    top = F.expr(f"approx_top_k(value, {most}, {max(counters, most)})")
+    found = df.select(value.cast("string").alias("value")).agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return (found.select("total", F.inline("top").alias("value", "count_approx"))
+                 .where(F.col("value").isNotNull() & (F.col("count_approx") >= share * F.col("total")))
+                 .drop("total"))

@@ -15,8 +15,6 @@ from tarmac.operators.cleaning import clean
 from tarmac.plans.common import cleaned_flights, flights
 from tarmac.spec import FLIGHTS
 
-# Misra-Gries counters per partition: estimates undercount by at most N / 201.
-TOP_ORIGIN_COUNTERS = 200
 TOP_ORIGIN_SHARE = 0.02
 
 
@@ -38,6 +36,5 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin airports holding at least 2% of cleaned flights, with approximate counts."""
-    out = sketches.heavy_hitters(cleaned_flights(spark, tables_dir), F.col("ORIGIN_AIRPORT_ID"),
-                                 TOP_ORIGIN_SHARE, TOP_ORIGIN_COUNTERS)
+    out = sketches.heavy_hitters(cleaned_flights(spark, tables_dir), F.col("ORIGIN_AIRPORT_ID"), TOP_ORIGIN_SHARE)
     return out.select(F.col("value").alias("ORIGIN_AIRPORT_ID"), F.col("count_approx").cast("bigint"))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tarmac.session import work_folder
+from tarmac.sources.tables import read_table, write_table
+
 CORRUPT = "_corrupt_record"
 
 
@@ -37,10 +40,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
              malformed: str = "drop") -> DataFrame:
     """Rows of well-formed records; ``malformed="keep"`` keeps the corrupt-record column.
 
-    The records are cached before filtering so the corrupt-record column is
-    computed once for all rows, whatever columns later queries select.
+    The records are parsed once, in full, and stored as Parquet, so that
+    whatever columns later queries select, they see the same rows.
     """
-    records = read_csv_records(spark, path, schema, sep).cache()
+    records = read_table(spark, write_table(read_csv_records(spark, path, schema, sep), work_folder(spark, "csv-records")))
     if malformed == "keep":
         return records
     return records.where(F.col(CORRUPT).isNull()).drop(CORRUPT)

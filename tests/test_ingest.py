@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tarmac.operators.cleaning import clean
+from tarmac.plans.ingest import prepare_csv
 from tarmac.sources import csv_files, export_lines, incremental
 from tarmac.spec import TableSpec
 
@@ -68,6 +69,23 @@ def test_cleaning_the_dirty_export(spark, dirty_path):
     assert row["ORIGIN_AIRPORT_ID"] == "10001" and row["DEP_DEL15"] == 1
 
 
+def test_dirty_export_from_its_path_to_a_snapshot(spark, dirty_path):
+    out = f"{tempfile.mkdtemp(prefix='tarmac-prepared-')}/job"
+    snapshot = spark.read.parquet(prepare_csv(spark, dirty_path, out, DIRTY_SCHEMA, SPEC))
+    assert sorted(r["ID"] for r in snapshot.collect()) == [1, 2, 3, 10, 11]
+    listed = spark.read.parquet(f"{out}/parsed_columns").orderBy("position").collect()
+    assert [r["column_name"] for r in listed] == DIRTY_SCHEMA.names
+    assert spark.read.parquet(f"{out}/guarded").count() == 10
+    assert {r["DEP_DEL15"]: r["count"] for r in spark.read.parquet(f"{out}/class_distribution").collect()} == {0: 2, 1: 3}
+
+
+def test_many_small_files_need_one_run(spark):
+    lines = _lines(spark, {f"f{i:04}.csv": [HEADER, GOOD] for i in range(1000)})
+    state = tempfile.mkdtemp(prefix="tarmac-incr-")
+    assert incremental.ingest_new_files(spark, lines, f"{state}/out", f"{state}/ledger") == 1000
+    assert incremental.read_output(spark, f"{state}/out", f"{state}/ledger").count() == 1000
+
+
 def _lines(spark, files: dict[str, list[str]]):
     rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
@@ -98,7 +116,7 @@ def test_incremental_ingest_survives_a_stop_between_commits(spark):
     assert incremental.ingest_new_files(spark, lines, out, ledger, max_files=2) == 2
     # A run that wrote its rows but stopped before recording the files.
     pending = incremental.pending_files(spark, lines, ledger, max_files=2)
-    assert pending == ["f2.csv", "f3.csv"]
+    assert sorted(r["file_name"] for r in pending.collect()) == ["f2.csv", "f3.csv"]
     incremental.write_files(lines, pending, out, incremental.new_run_id())
     while incremental.ingest_new_files(spark, lines, out, ledger, max_files=2):
         pass

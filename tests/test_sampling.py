@@ -110,3 +110,9 @@ def test_split_label_balance_on_flights(spark, sf001):
     split = sampling_plans.split_sizes(spark, sf001).collect()
     sizes = {r["split"]: r["count"] for r in split}
     assert out[("test", 0)] + out[("test", 1)] == sizes["test"]
+
+
+def test_undersampling_keeps_the_rows_drawn(rows):
+    u = draws(rows, "copies", 42)
+    expected = sum((2 if k < 100 else 1) for k, v in u.items() if v < 0.3)
+    assert sampling.undersample(rows, "k", 0.3).count() == expected
