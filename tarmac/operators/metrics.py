@@ -1,7 +1,7 @@
 """Evaluation of binary predictions and scores, returned as DataFrames.
 
 Class metrics all follow from one grouped count of (label, prediction)
-pairs, so a model is evaluated with a single pass over its scored rows.
+pairs, so the class metrics of a model take a single pass over its scored rows.
 ROC statistics follow from a per-score histogram of positives and
 negatives. The exact AUC ranks the distinct scores with running sums
 inside score-range buckets plus per-bucket offsets, so no step needs a
