@@ -1,25 +1,24 @@
 """Near-duplicate lines by a segment-partition edit join, in DataFrame expressions alone.
 
-Lines within ``EDITS`` edits of each other share a segment: cut the shorter
-one into one segment more than there are edits, and at least one of them is
-untouched in the other, moved by no more places than there are edits. So each
-line is found by its segments and looks for the substrings that could be a
-segment of a line as long as itself or a little shorter. Lines that meet are
-compared with a bit-parallel edit distance over the band around the diagonal.
+Two lines are near-equal if few edits turn one into the other: ``EDITS``, or
+one for every ``CHARS_PER_EDIT`` characters of the shorter line if that is more.
+Cut the shorter line into one segment more than there are edits, and at least
+one of them is untouched in the other, moved by no more places than there are
+edits. So each line is found by its segments and looks for its own substrings
+that could be a segment of a line as long as itself or a little shorter. Lines
+that meet are compared by their edit distance.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
 from tarmac.llm.storage import stored
-from tarmac.operators.joins import broadcast_if_small
 
 EDITS = 2
+CHARS_PER_EDIT = 20
 # Two edits change shorter lines too much to call them the same; those are compared exactly.
 MIN_CHARS = 50
 
@@ -58,58 +57,44 @@ def looks_for(line: Column, edits: int = EDITS) -> Column:
     return F.array(keys)
 
 
-def mostly_equal(a: Column, b: Column, edits: int = EDITS, pieces: int = 8) -> Column:
-    """Whether all but ``edits`` of the equal pieces of ``a`` are in ``b``, each moved by at most ``edits`` places.
+def allowed_edits(length: Column, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> Column:
+    """The edits by which a line may differ from a shorter one of this length."""
+    return F.greatest(F.lit(edits), F.floor(length / chars_per_edit).cast("int"))
 
-    Texts in UTF-32 within ``edits`` edits pass. Most lines that share just a segment don't.
-    """
-    size = F.floor(F.length(a) / (4 * pieces)).cast("int") * 4
-    there = F.lit(0)
-    for number in range(pieces):
-        piece = F.substring(a, size * number + 1, size)
-        moved = [F.substring(b, size * number + (4 * shift + 1), size) == piece
-                 for shift in sorted(range(-edits if number else 0, edits + 1), key=abs)]
-        there = there + reduce(Column.__or__, moved).cast("int")
-    return there >= pieces - edits
-
-
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether the edit distance of two texts, given in UTF-32, is at most ``edits``.
-
-    The state holds a number for each count of edits. Its bit o is set if that
-    many edits turn what was read of ``a`` into the text ``b`` up to o - edits
-    places further on. One step reads a character and updates all bits at once.
+
+def _met_by_few_edits(distinct: DataFrame, edits: int, below: int) -> DataFrame:
+    """Pairs of lines that share a segment, the shorter one having less than ``below`` characters."""
+    found = distinct.where(F.col("length") < below).select("id", F.explode(found_by(F.col("line"), edits)).alias("key"))
+    sought = distinct.where(F.col("length") < below + edits).select(
+        F.col("id").alias("other"), F.explode(looks_for(F.col("line"), edits)).alias("key"))
+    return found.join(sought.hint("merge"), "key").where("id != other").select("id", "other")
+
+
+def _met_by_share(distinct: DataFrame, edits: int, chars_per_edit: int, start: int) -> DataFrame:
+    """Pairs of lines that share a segment, both having ``start`` characters or more.
+
+    All segments have one size, which fits into a line of any length once more
+    than it may have edits. So a line looks for each of its substrings just once.
     """
-    band = (1 << (2 * edits + 1)) - 1
-
-    def matches(at: Column) -> Column:
-        """Bit o is set if the character of ``a`` at this place is the one of ``b`` o - edits places further on."""
-        char = F.substring(a, at * 4 + 1, F.lit(4))
-        found = F.lit(0)
-        for o in range(2 * edits + 1):
-            same = char == F.substring(b, at * 4 + (4 * (o - edits) + 1), F.lit(4))
-            found = found.bitwiseOR(F.when(same, F.lit(1 << o)).otherwise(F.lit(0)))
-        return found
-
-    def update(state: Column, match: Column) -> Column:
-        rows: list[Column] = []
-        for e in range(edits + 1):
-            row = state[f"e{e}"].bitwiseAND(match)
-            if e:
-                before = state[f"e{e - 1}"]
-                row = row.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(rows[-1], 1))
-            rows.append(row.bitwiseAND(F.lit(band)))
-        return F.struct(*(row.alias(f"e{e}") for e, row in enumerate(rows)))
-
-    def step(state: Column, at: Column) -> Column:
-        # Once no bit is left the texts are too far apart. The inner fold names the matches, to find them once.
-        return F.when(state[f"e{edits}"] == 0, state).otherwise(F.aggregate(F.array(matches(at)), state, update))
-
-    start = F.struct(*(F.lit(((1 << (e + 1)) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)))
-    places = F.when(F.length(a) > 0, F.sequence(F.lit(0), (F.length(a) / 4).cast("int") - 1)).otherwise(F.array().cast("array<int>"))
-    end = ((F.length(b) - F.length(a)) / 4).cast("int") + edits
-    last = F.aggregate(places, start, step, lambda state: state[f"e{edits}"])
-    return F.coalesce((F.abs(end - edits) <= edits) & (F.call_function("shiftright", last, end).bitwiseAND(F.lit(1)) == 1), F.lit(False))
+    size = start // (start // chars_per_edit + 1)
+    lines = distinct.where(F.col("length") >= start).select("id", "length", F.encode("line", "UTF-32").alias("chars"))
+
+    def key(at: str) -> Column:
+        return F.xxhash64(F.substring("chars", F.col(at) * 4 + 1, F.lit(4 * size)))
+
+    found = (lines.withColumn("edits", allowed_edits(F.col("length"), edits, chars_per_edit))
+             .select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("number"))
+             .withColumn("at", F.col("number") * F.floor(F.col("length") / (F.col("edits") + 1)).cast("int"))
+             .select("id", "length", "edits", "number", "at", key("at").alias("key")))
+    # Counting the places by the encoded text has Spark encode it once, not again for each place.
+    places = F.sequence(F.lit(0), (F.length("chars") / 4).cast("int") - size)
+    sought = (lines.select("*", F.explode(places).alias("place"))
+              .select(F.col("id").alias("other"), F.col("length").alias("other_length"), "place", key("place").alias("key")))
+    moved, longer = F.col("place") - F.col("at"), F.col("other_length") - F.col("length")
+    # Some untouched segment has no more edits before it than segments, and after it no more than are left.
+    near = (longer >= 0) & (F.abs(moved) <= F.col("number")) & (F.abs(moved - longer) <= F.col("edits") - F.col("number"))
+    # Spark guesses the exploded lines' size from the lines and would broadcast them.
+    return found.join(sought.hint("merge"), "key").where(near & (F.col("id") != F.col("other"))).select("id", "other")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -118,12 +103,13 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("digest", F.unhex(F.md5(F.col("line").cast("binary"))))
 
 
-def duplicate_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
+def duplicate_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, chars_per_edit: int = CHARS_PER_EDIT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every line with a word, and the one line of each class to keep.
 
     Equal lines are in one class, and so are lines of ``min_chars`` or more
-    characters that links of at most ``edits`` edits join. Returns the
+    characters that links of few edits join: at most ``edits``, or one for every
+    ``chars_per_edit`` characters of the shorter line if that is more. Returns the
     document's id, ``line_no`` (from 0), ``first_doc`` and ``first_line``, the
     class's smallest id and place, ``copies``, the lines in the class, ``links``,
     how many different lines the line is linked to, and ``kept``. Null
@@ -131,26 +117,20 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CH
     returned, and the copies count them all.
     """
     lines = _lines(docs, id_col, text_col)
-    long = F.char_length("line") >= min_chars
-    none = F.array().cast("array<bigint>")
     distinct = stored(
-        lines.select("doc", "line_no", "digest", F.when(long, found_by(F.col("line"), edits)).otherwise(none).alias("found_by"),
-                     F.when(long, looks_for(F.col("line"), edits)).otherwise(none).alias("looks_for"))
-        .groupBy("digest").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"),
-                               F.first("found_by").alias("found_by"), F.first("looks_for").alias("looks_for"))
-        .withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
-
-    found = distinct.select("id", F.explode("found_by").alias("key"))
-    sought = distinct.select(F.col("id").alias("other"), F.explode("looks_for").alias("key"))
-    pairs = stored(found.join(sought, "key").where("id != other")
-                   .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
-
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(distinct.select("id", "digest"), "id")
-    texts = stored(lines.select("digest", "line").join(broadcast_if_small(stored(asked, "lines-to-compare")), "digest")
-                   .groupBy("id").agg(F.encode(F.first("line"), "UTF-32").alias("line")), "compared-lines")
-    links = stored(pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-                   .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-                   .where(F.when(mostly_equal(F.col("line_a"), F.col("line_b"), edits), within_edits(F.col("line_a"), F.col("line_b"), edits))).select("a", "b"), "line-links")
+        lines.groupBy("digest").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
+        .withColumn("length", F.char_length("line")).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+
+    long, start = distinct.where(F.col("length") >= min_chars), (edits + 1) * chars_per_edit
+    met = _met_by_few_edits(long, edits, start).union(_met_by_share(long, edits, chars_per_edit, start))
+    pairs = stored(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
+
+    def text(side: str) -> DataFrame:
+        return long.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"), F.col("length").alias(f"length_{side}"))
+
+    most = allowed_edits(F.least("length_a", "length_b"), edits, chars_per_edit)
+    links = stored(pairs.join(text("a"), "a").join(text("b"), "b")
+                   .where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), most) >= 0).select("a", "b"), "line-links")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = (distinct.select("id", "digest", "first", "n").join(components(links), F.col("id") == F.col("node"), "left")

@@ -136,6 +136,31 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def near_equal(a: str, b: str) -> bool:
+    shorter = min(len(a), len(b))
+    most = max(line_dedup.EDITS, shorter // line_dedup.CHARS_PER_EDIT)
+    return shorter >= line_dedup.MIN_CHARS and abs(len(a) - len(b)) <= most and distance(a, b) <= most
+
+
+def test_long_lines_may_differ_by_a_share_of_their_length(spark):
+    rng = random.Random(4)
+    # Made-up lines, and copies of them with about as many characters changed as are allowed.
+    lines = ["".join(rng.choices("abcdé\U0001f600 ", k=length)) + "x" for length in (57, 60, 79, 120, 230, 400)]
+    for line in list(lines):
+        for extra in (-1, 0, 0, 1, 2):
+            copy = list(line)
+            for place in rng.sample(range(len(line)), len(line) // 20 + extra):
+                copy[place] = rng.choice(["", "z", copy[place] + "z"])
+            lines.append("".join(copy))
+    word = "a line of many words in which just one word was replaced by another, as happens when a text is copied and edited later on"
+    lines += [word, word.replace("replaced", "changed")]
+    docs = spark.createDataFrame([(i, line, "clash", None) for i, line in enumerate(lines)], SCHEMA)
+    found = line_dedup.duplicate_lines(docs).collect()
+    assert {(row.doc_id, row.first_doc) for row in found} == set(enumerate(smallest_reachable(lines, near_equal)))
+    assert {row.doc_id: row.links for row in found} == {i: sum(near_equal(line, other) for other in lines if other != line) for i, line in enumerate(lines)}
+    assert found and {row.first_doc for row in found if row.doc_id >= len(lines) - 2} == {len(lines) - 2}
+
+
 def test_near_equal_lines(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdé ", k=rng.randint(50, 60))).strip() + "x" for _ in range(12)]
@@ -148,10 +173,9 @@ def test_near_equal_lines(spark):
     lines = list(dict.fromkeys(lines)) + ["short", "shor"]
     docs = spark.createDataFrame([(i, f"{line}\n\n{line}", "clash", None) for i, line in enumerate(lines)] + [(500, None, None, None), (501, "", None, None)], SCHEMA)
     found = line_dedup.duplicate_lines(docs).collect()
-    linked = lambda a, b: min(len(a), len(b)) >= line_dedup.MIN_CHARS and distance(a, b) <= line_dedup.EDITS
-    group = smallest_reachable(lines, linked)
+    group = smallest_reachable(lines, near_equal)
     assert len(found) == 2 * len(lines)
     assert {(row.doc_id, row.first_doc) for row in found} == set(enumerate(group))
-    assert {row.doc_id: row.links for row in found} == {i: sum(linked(line, other) for other in lines if other != line) for i, line in enumerate(lines)}
+    assert {row.doc_id: row.links for row in found} == {i: sum(near_equal(line, other) for other in lines if other != line) for i, line in enumerate(lines)}
     assert sum(row.kept for row in found) == len(set(group))
     assert all(row.copies == 2 * group.count(group[row.doc_id]) for row in found)
