@@ -20,7 +20,7 @@ from tarmac.llm.storage import stored
 EDITS = 2
 CHARS_PER_EDIT = 20
 # Two edits change shorter lines too much to call them the same; those are compared exactly.
-MIN_CHARS = 50
+MIN_CHARS = 20
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:

@@ -161,6 +161,13 @@ def test_long_lines_may_differ_by_a_share_of_their_length(spark):
     assert found and {row.first_doc for row in found if row.doc_id >= len(lines) - 2} == {len(lines) - 2}
 
 
+def test_short_lines_are_linked(spark):
+    # Made-up lines: 20 characters with two changed, 49 against 50, and 19, which is too short.
+    lines = ["Are, is anwh reenen.", "Are. Is anwh reenen.", "b" * 24 + "c" * 25, "b" * 24 + "d" + "c" * 25, "Nineteen characters", "Nineteen charakters"]
+    docs = spark.createDataFrame([(i, line, "clash", None) for i, line in enumerate(lines)], SCHEMA)
+    assert {row.doc_id: row.first_doc for row in line_dedup.duplicate_lines(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5}
+
+
 def test_near_equal_lines(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdé ", k=rng.randint(50, 60))).strip() + "x" for _ in range(12)]
