@@ -91,11 +91,10 @@ def streaming_windowed_delays(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = read_named(spark, tables_dir, "flights").schema
     streams.run_windowed_delays(spark, table_files(tables_dir, "flights"), schema, f"{run}/windows",
                                 f"{run}/checkpoint").awaitTermination()
-    return read_table(spark, f"{run}/windows")
+    return streams.latest_windows(spark, f"{run}/windows")
 
 
-# A table read as one micro-batch: every hourly window that ends at or before
-# the watermark (latest scheduled departure minus two days) is written.
+# A table read as one micro-batch has no late rows, so every row is in a window.
 STREAMING_WINDOWED_DELAYS_SQL = """
 WITH timed AS (
   SELECT ORIGIN_AIRPORT_ID, DEP_DEL15,
@@ -108,5 +107,4 @@ windows AS (
          date_trunc('hour', departure) + INTERVAL 1 HOUR AS window_end,
          count(*) AS flights, count(*) FILTER (WHERE DEP_DEL15 = 1) AS delayed
   FROM timed GROUP BY 1, 2, 3)
-SELECT * FROM windows
-WHERE window_end <= (SELECT max(departure) FROM timed) - INTERVAL 2 DAY"""
+SELECT * FROM windows"""

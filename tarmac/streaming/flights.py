@@ -31,6 +31,8 @@ from tarmac.spec import TableSpec
 FINISHED_SCHEMA = "finished_at string, batch_id bigint, attempt string"
 # The date by which a deduplicating stream stores its output.
 LOAD_DATE = "_load_date"
+# The batch that wrote a window's counts.
+BATCH = "_batch"
 CHANGE_ORDER = ("changed_at", "update_id")
 
 
@@ -147,8 +149,10 @@ def run_windowed_delays(spark: SparkSession, source: str, schema: StructType, si
     """Flights and delayed departures per group in windows of scheduled departure time.
 
     Rows whose scheduled departure is older than the watermark (the latest
-    departure seen minus ``delay``) are dropped; a window is written once the
-    watermark passes its end, and never changes after that.
+    departure seen minus ``delay``) are dropped. Each batch adds the new counts
+    of the windows it changed, those still open included; a window never changes
+    once the watermark has passed its end. Read the counts with
+    :func:`latest_windows`.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     timed = (stream.where(F.col(group).isNotNull() & F.col("FL_DATE").isNotNull()
@@ -159,9 +163,19 @@ def run_windowed_delays(spark: SparkSession, source: str, schema: StructType, si
                    .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col(label) == 1).alias("delayed")))
     out = counts.select(F.col(group), F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "flights", "delayed")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger_once, sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+
+    writer = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger_once)
+
+
+def latest_windows(spark: SparkSession, sink: str, group: str = "ORIGIN_AIRPORT_ID") -> DataFrame:
+    """Every window with the counts that were written for it last."""
+    return (spark.read.parquet(sink).groupBy(group, "window_start", "window_end")
+                 .agg(F.max_by(F.struct("flights", "delayed"), BATCH).alias("last"))
+                 .select(group, "window_start", "window_end", "last.flights", "last.delayed"))
 
 
 def init_current(base: DataFrame, path: str) -> str:

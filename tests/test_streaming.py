@@ -148,17 +148,27 @@ def test_windowed_delays_drop_rows_behind_the_watermark(spark):
     assert rows[(2, "2019-03-11 00:00:00")] == (1, 1)
 
 
-def test_windowed_stream_matches_batch_windows_behind_the_watermark(spark, sf0001, raw):
+def test_windows_still_open_are_counted_once(spark):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    schema = "ORIGIN_AIRPORT_ID bigint, FL_DATE date, CRS_DEP_TIME int, DEP_DEL15 double"
+    for name, rows in (("a", [(905, 1.0), (950, 0.0), (1000, 0.0)]), ("b", [(915, 1.0), (1100, 1.0)])):
+        part = spark.createDataFrame([(1, datetime.date(2019, 3, 1), *row) for row in rows], schema)
+        _arrive(part, f"{root}/landing", name)
+        streams.run_windowed_delays(spark, f"{root}/landing/*", part.schema, f"{root}/out", f"{root}/ck").awaitTermination()
+    rows = streams.latest_windows(spark, f"{root}/out").collect()
+    assert sorted((r["window_start"].hour, r["flights"], r["delayed"]) for r in rows) == [(9, 3, 2), (10, 1, 0), (11, 1, 1)]
+
+
+def test_windowed_stream_matches_batch_windows(spark, sf0001, raw):
     from tarmac.plans.streams import streaming_windowed_delays
 
-    got = {(r["ORIGIN_AIRPORT_ID"], r["window_start"]): (r["flights"], r["delayed"])
-           for r in streaming_windowed_delays(spark, sf0001).collect()}
+    rows = streaming_windowed_delays(spark, sf0001).collect()
+    got = {(r["ORIGIN_AIRPORT_ID"], r["window_start"]): (r["flights"], r["delayed"]) for r in rows}
     timed = (raw.where(F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col("FL_DATE").isNotNull()
                        & F.col("CRS_DEP_TIME").isNotNull())
                 .withColumn("departure", streams.scheduled_departure()))
-    watermark = timed.agg(F.max("departure")).first()[0] - datetime.timedelta(days=2)
     batch = (timed.groupBy("ORIGIN_AIRPORT_ID", F.window("departure", "1 hour"))
                   .agg(F.count("*").alias("flights"), F.count_if(F.col("DEP_DEL15") == 1).alias("delayed")))
-    expected = {(r["ORIGIN_AIRPORT_ID"], r["window"]["start"]): (r["flights"], r["delayed"])
-                for r in batch.collect() if r["window"]["end"] <= watermark}
+    expected = {(r["ORIGIN_AIRPORT_ID"], r["window"]["start"]): (r["flights"], r["delayed"]) for r in batch.collect()}
     assert got == expected
+    assert sum(r["flights"] for r in rows) == timed.count()
