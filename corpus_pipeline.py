@@ -18,9 +18,15 @@ from tarmac.sources.tables import read_named
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
+    """Documents whose language can be told; those without text or letters go.
+
+    If no document names its language, none can be told, and all with a letter stay.
+    """
     share_package(spark)
-    found = language_id.language(F.col("text"), language_id.learn_prototypes(docs))
+    prototypes = language_id.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language(F.col("text"), prototypes)
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 
