@@ -35,11 +35,13 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 1000, sample
                      size: int = 64 << 10, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """A dictionary for the ids of documents like these.
 
-    It is trained on the first ``sample_chars`` characters of ``sample`` documents drawn by a
-    hash of their ids. The sample changes only how small the files get. With
+    It is trained on ``sample_chars`` characters of ``sample`` documents drawn by a
+    hash of their ids, from a place in each that a hash of the text names. The sample changes only how small the files get. With
     too few documents to train on, their ids themselves serve as the dictionary.
     """
-    drawn = docs.select(F.xxhash64(id_col).alias("draw"), F.substring(text_col, 1, sample_chars).alias("text"))
+    places = F.greatest(F.char_length(text_col) - sample_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(text_col), places) + 1).cast("int")
+    drawn = docs.select(F.xxhash64(id_col).alias("draw"), F.substring(text_col, start, F.lit(sample_chars)).alias("text"))
     encode_text = encoder(vocabulary(tokenizer)).ids
     samples = [encode_text(row.text) for row in drawn.orderBy("draw", "text").limit(sample).collect()]
     try:

@@ -91,3 +91,9 @@ def test_empty_tables(spark, docs):
     assert packing.pack_documents(none, WORDS).count() == 0
     folder = token_files.write_token_files(none, work_folder(spark, "test-files"), WORDS, end_id=2)
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_dictionary_is_not_taken_from_the_starts_of_texts_alone(spark):
+    docs = spark.createDataFrame([(1, "start " * 10 + "later " * 1000)], "doc_id long, text string")
+    found = np.frombuffer(token_files.train_dictionary(docs, WORDS, sample_chars=60), dtype="<u4")
+    assert set(ids_of(WORDS, "later later")) & set(found)
