@@ -25,7 +25,7 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 6, 6
 WORD_BUCKETS, CHAR_BUCKETS, MARK_BUCKETS = 1 << 13, 1 << 12, 1 << 18
-MAX_LABELLED = 5000
+MAX_LABELLED = 8000
 INPUTS = WORD_SIZE + CHAR_SIZE + 2
 
 _MAX_KNOWN = 500_000

@@ -120,3 +120,10 @@ def test_labels_of_one_kind_give_one_score():
     for labels in ([], [1, 1], [0]):
         scores = toxicity.train(["a b"] * len(labels), labels).scores(["x", None, "a b c"])
         assert len(set(scores.tolist())) == 1 and 0 <= scores[0] <= 1
+
+
+def test_toxicity_is_learned_from_up_to_8000_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: len(texts))
+    rows = spark.range(9000).selectExpr("id AS doc_id", "'a text' AS text", "id % 2 AS toxic")
+    assert toxicity.learn(rows.limit(6000)) == 6000
+    assert toxicity.learn(rows) == 8000
