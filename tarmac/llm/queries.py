@@ -1,4 +1,4 @@
-"""Corpus jobs over the table ``documents``: functions of (spark, tables_dir).
+"""Corpus jobs over documents, web pages and vectors: functions of (spark, tables_dir).
 
 The tokenizer files are looked up in the folder that the environment variable
 ``TOKENIZER_DIR`` names.
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, quality, token_cache, token_files, toxicity
+from tarmac.llm import (exact_dedup, hard_negatives, language_id, line_dedup, mixing, near_dedup, packing, quality, ranked_search,
+                        token_cache, token_files, toxicity, warc)
 from tarmac.llm.storage import share_package
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.session import work_folder
@@ -97,3 +98,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs.join(broadcast_if_small(drawn), "doc_id"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back and describe every record."""
+    share_package(spark)
+    folder = warc.write_archives(read_named(spark, tables_dir, "pages"), work_folder(spark, "web-archives"))
+    return warc.read_archives(spark, folder).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with a seventh of all labels wrong as in noisy training data."""
+    share_package(spark)
+    vectors = read_named(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for every benchmark item."""
+    return ranked_search.search(_documents(spark, tables_dir), read_named(spark, tables_dir, "benchmark"))
