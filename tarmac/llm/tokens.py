@@ -12,6 +12,7 @@ import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import normalize
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -55,8 +56,9 @@ class PieceTokenizer(dict):
 
     def __missing__(self, piece: str) -> bytes:
         mark = piece[-1]
-        if mark in self._marks and piece[-2:-1].isalnum():
-            # To the tokenizer, a mark after a letter or digit is a word of its own.
+        if mark in self._marks and piece[-2:-1].isalnum() and len(normalize("NFC", piece[-2]).lower()) == 1:
+            # To the tokenizer, a mark after a letter or digit is a word of its own. It isn't after a
+            # letter whose normal form or lower case ends in an accent, which would join the mark.
             ids = self[piece[:-1]] + self._marks[mark]
         elif _PLAIN.fullmatch(piece) is None:
             ids = self._encode(piece if piece[0] == "\n" else " " + piece)

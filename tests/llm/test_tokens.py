@@ -38,6 +38,16 @@ def test_pieces_give_the_ids_of_the_whole_text(path):
         assert encoder.ids(text) == ids_of(path, text).tobytes(), text[:50]
 
 
+def test_letters_that_grow_in_lower_case():
+    """Every letter and digit of the first plane, before marks and inside words."""
+    encoder, library = PieceTokenizer(vocabulary(WORDS)), Tokenizer.from_file(WORDS)
+    letters = [chr(code) for code in range(0x10000) if chr(code).isalnum()]
+    assert "\u0130" in letters
+    texts = [f"x T{a}{b}. {b}, {a}y." for a, b in zip(letters, letters[1:])]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert encoder.ids(text) == np.array(expected.ids, "<u4").tobytes(), text
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, docs):
     cache = work_folder(spark, "test-cache")
     first = sorted(map(tuple, token_cache.count_tokens(docs, cache, BYTES).collect()), key=str)
