@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 
 # Characters taken together; bounds memory but for single texts beyond it.
 _CHARS = 500_000
+# Entries of a table of texts by triples for each triple that occurs, and triples summed together without one.
+_SHARED = 16
+_SUMMED = 8192
 
 
 @lru_cache(maxsize=1)
@@ -91,8 +94,17 @@ def profiles(texts: list[str]) -> Iterator[np.ndarray]:
     """Profile vectors of texts, a group of neighbours at a time; zero for a text without letters."""
     for start, end in _groups(texts):
         found, owner, row = triples(texts[start:end])
-        counts = np.bincount(owner * len(found) + row, minlength=(end - start) * len(found))
-        yield counts.reshape(end - start, len(found)).astype(np.float32) @ bound(found)
+        if (end - start) * len(found) <= _SHARED * len(row):
+            counts = np.bincount(owner * len(found) + row, minlength=(end - start) * len(found))
+            yield counts.reshape(end - start, len(found)).astype(np.float32) @ bound(found)
+            continue
+        # Short texts share few triples: a table of texts by triples would be vast and nearly empty.
+        sums = np.zeros((end - start, DIMENSIONS), np.float32)
+        for at in range(0, len(row), _SUMMED):
+            own = owner[at:at + _SUMMED]
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            sums[own[first]] += np.add.reduceat(bound(found[row[at:at + _SUMMED]]), first, axis=0)
+        yield sums
 
 
 def learn_prototypes(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
