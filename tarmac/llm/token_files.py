@@ -35,15 +35,18 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 1000, sample
                      size: int = 64 << 10, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """A dictionary for the ids of documents like these.
 
-    It is trained on ``sample_chars`` characters of ``sample`` documents drawn by a
-    hash of their ids, from a place in each that a hash of the text names. The sample changes only how small the files get. With
-    too few documents to train on, their ids themselves serve as the dictionary.
+    It is trained on ``sample_chars`` characters of about ``sample`` documents drawn by a
+    hash of their texts, from a place in each that the hash names. The sample changes only
+    how small the files get. With too few documents to train on, their ids themselves serve as the dictionary.
     """
     places = F.greatest(F.char_length(text_col) - sample_chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64(text_col), places) + 1).cast("int")
-    drawn = docs.select(F.xxhash64(id_col).alias("draw"), F.substring(text_col, start, F.lit(sample_chars)).alias("text"))
+    # Copies of a text are drawn or left together, so the first distinct ones are taken, each from one task.
+    one_in = max(1, docs.count() // (2 * sample))
+    drawn = (docs.where(F.pmod(F.xxhash64(F.lit(sample), text_col), F.lit(one_in)) == 0)
+             .select(F.substring(text_col, start, F.lit(sample_chars)).alias("text")).distinct())
     encode_text = encoder(vocabulary(tokenizer)).ids
-    samples = [encode_text(row.text) for row in drawn.orderBy("draw", "text").limit(sample).collect()]
+    samples = [encode_text(row.text) for row in drawn.orderBy("text").limit(sample).collect()]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
