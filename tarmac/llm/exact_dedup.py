@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import chosen_rows, content_key, stored
+from tarmac.llm.storage import content_key, kept_rows, stored
 from tarmac.operators.joins import broadcast_if_small
 
 # Primes below 2^31. A chunk's sum of bytes times powers stays below 2^53 and so is exact in floating point.
@@ -114,6 +114,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    found = exact_duplicates(docs, id_col, text_col).where("kept")
-    return chosen_rows(docs, found.select(F.col(id_col).alias("id"), "content"), id_col, text_col)
+    """The documents that stay, with all their columns.
+
+    Null and empty texts are equal, so one of their rows stays. Of equal texts
+    the row with the largest id stays, once if it is repeated.
+    """
+    found = exact_duplicates(docs, id_col, text_col)
+    return kept_rows(docs, found.select(F.col(id_col).alias("id"), "content", "kept"), id_col, text_col)

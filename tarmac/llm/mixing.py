@@ -4,13 +4,16 @@ The words of a source, its documents in a seeded random order, are thought of
 as a line of blocks of equal size. Sainte-Laguë apportionment turns the
 sources' targets into whole numbers of blocks, and again a source's blocks
 into quotas for its shards. A shard takes all its blocks as often as the quota
-allows and then the first ones in the seeded order.
+allows and then the first ones in the seeded order. So a shard needs just three
+numbers: how often all of it is taken, and up to which document, and which of
+its words, once more.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +22,19 @@ from tarmac.llm.storage import stored
 from tarmac.operators.joins import broadcast_if_small
 
 BLOCK_WORDS = 64
+# The smallest source's target is at least this many blocks, so smaller sources than usual make blocks smaller.
+LEAST_BLOCKS = 100
 SHARD_WORDS = 200_000
 # Shards of one source; beyond this they grow instead. A shard's task holds a few numbers a document.
 MOST_SHARDS = 4096
 
 
+WORD = r"[^\x20\x09-\x0D]+"
+
+
 def word_count(text: Column) -> Column:
     """Words between spaces, tabs and line ends; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
@@ -67,68 +75,107 @@ def _draw(id_col: str, text_col: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How many words the mix takes of each document.
+@dataclass(frozen=True)
+class Shares:
+    """What a mix takes: ``shards`` has a row for each shard of each source, ``sizes`` one for each document."""
 
-    Sources in code point order, null last, take the ``weights`` in turn and
-    share ``share`` times all words; none exceeds ``most`` (a whole number)
-    times its size. Returns a row for each row of ``docs``: its id, ``draw``
-    (its place in the seeded order), ``size``, ``source_size``, ``target`` and
-    ``taken``. A document is taken whole up to ``most`` times; at most one a
-    shard is taken in part, from its start. Reruns give the same result; of
-    repeated rows, either may be the one that is taken. Null texts have size
-    0. The driver holds a row for each source and shard.
-    """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              _draw(id_col, text_col, seed).alias("draw"), word_count(F.col(text_col)).alias("size")), "mix-sizes")
+    shards: DataFrame
+    sizes: DataFrame
+
+
+def _shares(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int,
+            id_col: str, text_col: str, source_col: str) -> Shares:
+    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                               _draw(id_col, text_col, seed).alias("draw"), word_count(F.col(text_col)).alias("size")), "mix-sizes")
     spark = docs.sparkSession
-    sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(),
+    sources = sorted(sizes.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                      key=lambda row: (row.source is None, row.source or ""))
-    sizes = [row["size"] for row in sources]
-    targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], share * sum(sizes), most)
-    blocks = sainte_lague(targets, round(sum(targets) / BLOCK_WORDS))
+    totals = [row["size"] for row in sources]
+    targets = source_targets(totals, [weights[i % len(weights)] for i in range(len(sources))], share * sum(totals), most)
+    block = int(min(BLOCK_WORDS, max(1, min((t for t in targets if t > 0), default=1) // LEAST_BLOCKS)))
+    blocks = sainte_lague(targets, round(sum(targets) / block))
 
     table = [(i, row.source, row["size"], targets[i], min(MOST_SHARDS, 1 + row["size"] // SHARD_WORDS))
              for i, row in enumerate(sources)]
-    known = spark.createDataFrame(table, "number int, of string, source_size long, target double, shards long")
-    dealt = (rows.join(broadcast_if_small(known), F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("shard", F.pmod(F.xxhash64("draw"), "shards")).drop("of", "source", "shards"))
-
+    known = spark.createDataFrame(table, "number int, source string, source_size long, target double, shards long")
+    dealt = _dealt(sizes, broadcast_if_small(known))
     by_source: dict[int, list[tuple[int, int]]] = {}
     for number, shard, size in dealt.groupBy("number", "shard").agg(F.sum("size")).sort("number", "shard").collect():
         by_source.setdefault(number, []).append((shard, size))
     quotas = []
     for number, shards in by_source.items():
         for (shard, size), quota in zip(shards, sainte_lague([size for _, size in shards], blocks[number])):
-            there = -(-size // BLOCK_WORDS)
+            there = -(-size // block)
             times, first = divmod(min(quota, int(most) * there), there) if there else (0, 0)
-            quotas.append((number, shard, times, first * BLOCK_WORDS))
+            quotas.append((number, shard, times, first * block))
     taken = spark.createDataFrame(quotas, "number int, shard long, times long, first_words long")
 
-    order = Window.partitionBy("number", "shard").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("size").over(order), F.lit(0))
-    more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("first_words") - F.col("before")))
-    return (dealt.withColumn("before", before).join(broadcast_if_small(taken), ["number", "shard"])
-            .select(F.col("id").alias(id_col), "draw", "size", "source_size", "target",
-                    (F.col("times") * F.col("size") + more).cast("long").alias("taken")))
+    # Repeated rows share a draw; each of them gives an equal part of the words at the cut.
+    order = Window.partitionBy("number", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (dealt.join(broadcast_if_small(taken.where("first_words > 0")), ["number", "shard"])
+            .groupBy("number", "shard", "first_words", "draw").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+            .withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
+            .where("before < first_words and before + words >= first_words")
+            .select("number", "shard", F.col("draw").alias("cut"), F.expr("(first_words - before) div n").alias("cut_words"),
+                    F.expr("words div n").alias("cut_size")))
+    # A shard whose blocks reach past its last word has no cut: all of it is taken once more.
+    shards = (taken.join(cuts, ["number", "shard"], "left").join(known, "number")
+              .withColumn("times", F.col("times") + F.when((F.col("first_words") > 0) & F.col("cut").isNull(), 1).otherwise(0)))
+    return Shares(stored(shards, "mix-shares"), sizes)
+
+
+def _dealt(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows with the number and figures of their source and the shard that their draw puts them in."""
+    return (rows.join(known.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .withColumn("shard", F.pmod(F.xxhash64("draw"), "shards")))
+
+
+def _with_shares(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows with what the mix takes of them: all of it ``times``, and ``part`` of its words, -1 for all, once more."""
+    known = shards.select("number", "source", "source_size", "target", "shards").distinct()
+    own = shards.select("number", "shard", "times", "cut", "cut_words", "cut_size")
+    part = (F.when(F.col("draw") < F.col("cut"), -1)
+            .when(F.col("draw") == F.col("cut"), F.when(F.col("cut_words") == F.col("cut_size"), -1).otherwise(F.col("cut_words"))).otherwise(0))
+    return _dealt(rows, broadcast_if_small(known)).join(broadcast_if_small(own), ["number", "shard"]).withColumn("part", part)
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0,
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """How many words the mix takes of each document.
+
+    Sources in code point order, null last, take the ``weights`` in turn and
+    share ``share`` times all words; none exceeds ``most`` (a whole number)
+    times its size. Returns a row for each row of ``docs``: its id, ``draw``
+    (its place in the seeded order), ``size``, ``source_size``, ``target`` and
+    ``taken``. A document is taken whole up to ``most`` times; at most one a
+    shard is taken in part, from its start. Reruns give the same result, and
+    repeated rows are taken alike. Null texts have size 0. The driver holds a
+    row for each source and shard.
+    """
+    shares = _shares(docs, weights, share, most, seed, id_col, text_col, source_col)
+    more = F.when(F.col("part") < 0, F.col("size")).otherwise(F.col("part"))
+    return _with_shares(shares.sizes, shares.shards).select(
+        F.col("id").alias(id_col), "draw", "size", "source_size", "target", (F.col("times") * F.col("size") + more).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0,
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
     A document appears as often as it is taken whole, and once more with its
-    first words if it is also taken in part. Documents without words are not
-    in the mix.
+    first words if it is also taken in part; repeated rows are taken alike.
+    Documents without words, null ones among them, are not in the mix. No text
+    is shuffled: what a document gives follows from its shard's few numbers.
     """
-    shares = (mix(docs, seed=seed, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-              .groupBy(F.col(id_col).alias("_id"), F.col("draw").alias("_key"))
-              .agg(F.max("size").alias("_size"), F.sum("taken").alias("_taken")))
-    whole, part = F.expr("int(_taken div _size)"), F.expr("int(_taken % _size)")
-    copies = F.when(part > 0, F.concat(F.array_repeat(F.lit(0), whole), F.array(part))).otherwise(F.array_repeat(F.lit(0), whole))
+    shares = _shares(docs, weights, share, most, seed, id_col, text_col, source_col)
+    rows = docs.where(F.col(text_col).rlike(WORD)).select(
+        F.col(source_col).alias("source"), _draw(id_col, text_col, seed).alias("draw"), F.struct("*").alias("row"))
+    whole = (F.col("times") + (F.col("part") < 0).cast("int")).cast("int")
+    copies = F.array_repeat(F.lit(0).cast("long"), whole)
+    copies = F.when(F.col("part") > 0, F.concat(copies, F.array(F.col("part").cast("long")))).otherwise(copies)
+    text = F.col(f"row.`{text_col}`")
     # Each piece is a word with the white space before it.
-    pieces = F.split(text_col, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(F.col("_words") == 0, F.col(text_col)).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("_words")), ""))
-    return (docs.withColumn("_draw", _draw(id_col, text_col, seed)).dropDuplicates([id_col, "_draw"])
-            .join(shares, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_draw") == F.col("_key")))
-            .withColumn("_words", F.explode(copies)).withColumn(text_col, cut).select(docs.columns))
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.when(F.col("words") == 0, text).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), ""))
+    return (_with_shares(rows, shares.shards).select("row", F.explode(copies).alias("words"))
+            .select(*(cut.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns)))

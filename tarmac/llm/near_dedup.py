@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import golay
 from tarmac.llm.components import components
 from tarmac.llm.simhash import fingerprints
-from tarmac.llm.storage import chosen_rows, stored
+from tarmac.llm.storage import kept_rows, stored
 
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 MAX_BITS = 4
@@ -81,6 +81,10 @@ def near_duplicates(docs: DataFrame, width: int = 4, id_col: str = "doc_id", tex
 
 
 def one_of_each(docs: DataFrame, width: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    found = near_duplicates(docs, width, id_col, text_col).where("kept")
-    return chosen_rows(docs, found.select(F.col(id_col).alias("id"), "content"), id_col, text_col)
+    """One document of each near-duplicate group, with all its columns.
+
+    The row with the smallest id stays, once if it is repeated. Texts without
+    words, null ones among them, are one group.
+    """
+    found = near_duplicates(docs, width, id_col, text_col)
+    return kept_rows(docs, found.select(F.col(id_col).alias("id"), "content", "kept"), id_col, text_col)

@@ -35,8 +35,18 @@ def content_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``chosen`` names by ``id`` and ``content``, one for each, with all their columns."""
-    keys = broadcast_if_small(stored(chosen.select(F.col("id").alias("_id"), F.col("content").alias("_content")), "chosen-rows"))
-    found = docs.join(keys, F.col(id_col).eqNullSafe(F.col("_id")) & (content_key(F.col(text_col)) == F.col("_content")))
-    return found.dropDuplicates(["_id", "_content"]).select(docs.columns)
+def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` keeps, with all their columns.
+
+    ``verdicts`` has ``id``, ``content`` and ``kept`` for every row. The few rows to
+    drop are sought among all, not the many to keep, so that up to the
+    broadcast bound no text is shuffled, and beyond it each one once. Of
+    repeated rows that are kept, one stays.
+    """
+    seen = verdicts.groupBy("id", "content").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    special = broadcast_if_small(stored(seen.where("n > 1 or not kept").select("id", "content", "kept"), "special-rows"))
+    rows = docs.select(F.col(id_col).alias("id"), content_key(F.col(text_col)).alias("content"), F.struct("*").alias("row"))
+    same = rows["id"].eqNullSafe(special["id"]) & (rows["content"] == special["content"])
+    marked = rows.join(special, same, "left").select(rows["id"], rows["content"], "row", "kept")
+    repeated = marked.where("kept").dropDuplicates(["id", "content"])
+    return marked.where("kept is null").select("row.*").union(repeated.select("row.*"))

@@ -64,10 +64,11 @@ def test_mix_meets_its_targets_and_repeats(spark):
     rows = [(i, " ".join("w" * rng.randint(1, 4) for _ in range(rng.randint(0, 300))), rng.choice(["a", "a", "a", "b", "ç", None]), i) for i in range(400)]
     docs = spark.createDataFrame(rows + [(None, None, None, 0), (5, rows[5][1], rows[5][2], 0)], "doc_id long, text string, source string, size long")
     first = mixing.mix(docs).toPandas()
+    assert first[(first.doc_id == 5)].taken.nunique() == 1
     assert len(first) == 402 and (first.taken <= 2 * first["size"]).all()
     assert np.isclose(first.groupby("target").size().index.values.sum(), 1.5 * first["size"].sum())
     for target, group in first.groupby("target"):
-        assert abs(group.taken.sum() - target) <= 2 * mixing.BLOCK_WORDS
+        assert abs(group.taken.sum() - target) <= max(2, 0.02 * target)
     again = mixing.mix(docs.repartition(7)).toPandas()
     order = ["doc_id", "draw", "taken"]
     assert first[order].sort_values(order).values.tolist()[:400] == again[order].sort_values(order).values.tolist()[:400]
@@ -77,6 +78,25 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, "w " * 1000, "big", 1) for i in range(50)] + [(100, "w " * 23, "small", 1), (101, "w", "tiny", 1), (102, "", "none", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number int")
+    found = mixing.mix(docs).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(row.taken - row.target) <= max(1, 0.02 * row.target) for row in found) and len(found) == 4
+    # A column named like one the mix makes for itself does no harm.
+    assert mixing.mixed_documents(docs).where("source = 'small'").collect() == [(100, "w " * 23, "small", 1)] * 2
+
+
+def test_many_short_texts_of_many_letters(spark):
+    """Made-up texts whose letter triples hardly repeat."""
+    rng = random.Random(0)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(40)) for _ in range(10_000)]
+    found = np.concatenate(list(language_id.profiles(texts + ["abc" * 1000])))
+    assert found.shape == (10_001, language_id.DIMENSIONS)
+    for i in (0, 777, 9_999, 10_000):
+        assert np.array_equal(found[i], next(language_id.profiles([(texts + ["abc" * 1000])[i]]))[0])
+
+
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(0)
     weights = toxicity.new_weights(1)
