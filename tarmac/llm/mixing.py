@@ -168,7 +168,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     is shuffled: what a document gives follows from its shard's few numbers.
     """
     shares = _shares(docs, weights, share, most, seed, id_col, text_col, source_col)
-    rows = docs.where(F.col(text_col).rlike(WORD)).select(
+    rows = docs.where(F.btrim(text_col, F.lit(" \t\n\v\f\r")) != "").select(
         F.col(source_col).alias("source"), _draw(id_col, text_col, seed).alias("draw"), F.struct("*").alias("row"))
     whole = (F.col("times") + (F.col("part") < 0).cast("int")).cast("int")
     copies = F.array_repeat(F.lit(0).cast("long"), whole)
