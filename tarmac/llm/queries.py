@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (exact_dedup, hard_negatives, language_id, line_dedup, mixing, near_dedup, packing, quality, ranked_search,
+from tarmac.llm import (exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, quality, ranked_search,
                         token_cache, token_files, toxicity, warc)
 from tarmac.llm.storage import share_package
 from tarmac.operators.joins import broadcast_if_small
@@ -109,14 +109,6 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"))
 
 
-def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth vector, with a seventh of all labels wrong as in noisy training data."""
-    share_package(spark)
-    vectors = read_named(spark, tables_dir, "embeddings")
-    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
-
-
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty documents that rank highest for every benchmark item."""
     return ranked_search.search(_documents(spark, tables_dir), read_named(spark, tables_dir, "benchmark"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import hard_negatives, queries
+from tarmac.llm import hard_negatives
 from tarmac.sources.tables import read_named
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -67,12 +67,11 @@ def test_long_vectors_have_exact_scores(spark):
         assert sorted(tuple(row) for row in found) == expected(rows, lambda i: i % 10 == 0)
 
 
-def test_registered_job(spark, sf0001):
-    table = read_named(spark, sf0001, "embeddings").select("vec_id", "embedding", "label").collect()
-    rows = [(i, vector, (label + 1) % 10 if i % 7 == 0 else label) for i, vector, label in table]
-    found = queries.mined_negatives(spark, sf0001)
-    assert found.columns[:6] == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
-    assert sorted(tuple(row) for row in found.collect()) == expected(rows, lambda i: i % 100 == 0)
+def test_stored_vectors(spark, sf0001):
+    table = read_named(spark, sf0001, "embeddings").select("vec_id", "embedding", "label")
+    found = hard_negatives.hard_negatives(table, F.col("vec_id") % 100 == 0)
+    assert found.columns == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
+    assert sorted(tuple(row) for row in found.collect()) == expected([tuple(row) for row in table.collect()], lambda i: i % 100 == 0)
 
 
 def test_the_index_leaves_far_cells_unread(monkeypatch):
