@@ -16,6 +16,7 @@ from tarmac.functions.rules import (
     as_digits,
     as_int,
     first_broken_rule,
+    is_missing,
     passes_cleaning,
 )
 from tarmac.operators.joins import broadcast_if_small
@@ -57,6 +58,16 @@ def clean(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFr
     return df.where(passes_cleaning(df, spec)).select(*conformed_columns(df, spec, extra))
 
 
+def model_inputs(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The key and inputs of rows whose inputs are all usable. The outcome is neither checked nor returned."""
+    usable = F.lit(True)
+    for c in (*spec.calendar, *spec.categorical, *spec.measures):
+        usable = usable & ~is_missing(df, c)
+    for c in spec.measures:
+        usable = usable & (F.col(c) > 0)
+    return guard(df, spec).where(usable).select(*conformed_columns(df, spec)).drop(spec.label)
+
+
 def rejects(df: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
     """Rows that cleaning removes, tagged with the first rule each breaks."""
     rule = first_broken_rule(df, spec)

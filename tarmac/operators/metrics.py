@@ -1,7 +1,7 @@
 """Evaluation of binary predictions and scores, returned as DataFrames.
 
 Class metrics all follow from one grouped count of (label, prediction)
-pairs, so the class metrics of a model take a single pass over its scored rows.
+pairs, so all metrics of a model take a single pass over its scored rows.
 ROC statistics follow from a per-score histogram of positives and
 negatives. The exact AUC ranks the distinct scores with running sums
 inside score-range buckets plus per-bucket offsets, so no step needs a
@@ -120,17 +120,21 @@ def positive_class_metrics(df: DataFrame, label: str, prediction: str) -> DataFr
                        POSITIVE_METRIC_COLUMNS)
 
 
-def score_histogram(df: DataFrame, label: str, score: Column | str) -> DataFrame:
-    """Per distinct score: pos (label 1) and neg (label 0) rows. Null scores and labels go."""
+def score_histogram(df: DataFrame, label: str, score: Column | str, weight: str | None = None) -> DataFrame:
+    """Per distinct score: pos (label 1) and neg (label 0) rows. Null scores and labels go.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    n = F.col(weight) if weight else F.lit(1).cast("bigint")
     s = _col(score).cast("double")
     y = F.col(label)
     return (df.where(s.isNotNull() & y.isin(0, 1))
               .groupBy(s.alias("score"))
-              .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
+              .agg(F.sum(F.when(y == 1, n).otherwise(0)).alias("pos"), F.sum(F.when(y == 0, n).otherwise(0)).alias("neg")))
 
 
 def ranked_scores(df: DataFrame, label: str, score: Column | str,
-                  buckets: int | None = None) -> tuple[DataFrame, int, int]:
+                  buckets: int | None = None, weight: str | None = None) -> tuple[DataFrame, int, int]:
     """Per distinct score: pos, neg, and pos_below / neg_below (rows with a lower score).
 
     Returns (table, total positives, total negatives). The histogram is
@@ -142,7 +146,7 @@ def ranked_scores(df: DataFrame, label: str, score: Column | str,
     bucket). Only the cut points and the two totals reach the driver.
     """
     checkpoint_root(df.sparkSession)
-    hist = score_histogram(df, label, score).checkpoint()
+    hist = score_histogram(df, label, score, weight).checkpoint()
     if buckets is None:
         buckets = max(RANK_BUCKETS, math.ceil(hist.count() / SCORES_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
@@ -166,13 +170,13 @@ def ranked_scores(df: DataFrame, label: str, score: Column | str,
     return ranked, p, n
 
 
-def roc_auc(df: DataFrame, label: str, score: Column | str) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: Column | str, weight: str | None = None) -> DataFrame:
     """One row: positives, negatives and the exact ROC AUC, ties counting half.
 
     AUC is the share of (delayed, on-time) pairs where the delayed row scores
     higher; null when a class is absent.
     """
-    ranked, p, n = ranked_scores(df, label, score)
+    ranked, p, n = ranked_scores(df, label, score, weight=weight)
     spark = df.sparkSession
     if p == 0 or n == 0:
         return spark.createDataFrame([(p, n, None)], "positives bigint, negatives bigint, auc double")
@@ -254,9 +258,9 @@ def threshold_sweep(df: DataFrame, label: str, score: Column | str, thresholds:
                       _safe_div(tp, tp + fn).alias("recall"))
 
 
-def auc_value(df: DataFrame, label: str, score: Column | str) -> float | None:
+def auc_value(df: DataFrame, label: str, score: Column | str, weight: str | None = None) -> float | None:
     """The exact ROC AUC as a number (None when a class is absent)."""
-    return roc_auc(df, label, score).first()["auc"]
+    return roc_auc(df, label, score, weight).first()["auc"]
 
 
 def evaluate(df: DataFrame, label: str, prediction: str, score: Column | str | None = None,
@@ -264,10 +268,20 @@ def evaluate(df: DataFrame, label: str, prediction: str, score: Column | str | N
     """Class-weighted metrics, confusion counts, delayed-class metrics and AUC.
 
     AUC is computed only when a score is given, otherwise it is None. Rates
-    are rounded to ``digits`` decimals unless ``digits`` is None.
+    are rounded to ``digits`` decimals unless ``digits`` is None. The rows are
+    scored once: all metrics follow from the count of each label, prediction and
+    score, which is checkpointed.
     """
-    values = summarize(pair_counts(df, label, prediction))
-    values["auc"] = auc_value(df, label, score) if score is not None else None
+    if score is None:
+        values = summarize(pair_counts(df, label, prediction))
+        values["auc"] = None
+    else:
+        checkpoint_root(df.sparkSession)
+        counts = (df.groupBy(F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p"), _col(score).cast("double").alias("score"))
+                    .agg(F.count("*").alias("k")).checkpoint())
+        pairs = counts.where("y is not null and p is not null").groupBy("y", "p").agg(F.sum("k").alias("k")).collect()
+        values = summarize({(r["y"], r["p"]): int(r["k"]) for r in pairs})
+        values["auc"] = auc_value(counts, "y", "score", "k")
     if digits is not None:
         for k in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc",
                   *POSITIVE_METRIC_COLUMNS):

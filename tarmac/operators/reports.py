@@ -278,3 +278,26 @@ def ranked_within(df: DataFrame, group: str, key: str, label: str) -> DataFrame:
     order = Window.partitionBy(group).orderBy(F.col("delay_rate").desc(), F.col(key).asc_nulls_last())
     return (rates.withColumn("rank", F.row_number().over(order).cast("int"))
                  .select(group, "rank", key, "flights", "delayed", "delay_rate"))
+
+
+def adjusted_positives(df: DataFrame, label: str, group: str, strata: list[str]) -> DataFrame:
+    """Per group: rows, positives, and the positives to expect from the strata its rows are in.
+
+    A row's expected value is the share of positives among all rows of its
+    stratum, whatever their group, so groups are compared as if all worked
+    under the same conditions. Rows are counted per group and stratum first;
+    all else works on those few counts.
+    """
+    cells = df.groupBy(group, *strata).agg(F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("positives"))
+    same = Window.partitionBy(*strata)
+    expected = F.col("n") * F.sum("positives").over(same) / F.sum("n").over(same)
+    return (cells.withColumn("expected", expected).groupBy(group)
+            .agg(F.sum("n").alias("rows"), F.sum("positives").alias("positives"), F.sum("expected").alias("expected")))
+
+
+def rate_trend(df: DataFrame, label: str, keys: list[str], period: str) -> DataFrame:
+    """Per key and period: rows, positives, their rate, the nearest earlier period with rows, and the change since then."""
+    counts = df.groupBy(*keys, period).agg(F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("positives"))
+    rated = counts.withColumn("rate", F.col("positives") / F.col("rows"))
+    in_order = Window.partitionBy(*keys).orderBy(period)
+    return rated.withColumn("previous", F.lag(period).over(in_order)).withColumn("change", F.col("rate") - F.lag("rate").over(in_order))

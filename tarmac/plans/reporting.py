@@ -410,3 +410,51 @@ SELECT MONTH,
             AS INTEGER) AS rank,
        OP_UNIQUE_CARRIER, flights, delayed, delay_rate
 FROM r"""
+
+
+def carrier_adjusted_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's delays against those expected from the airports and months it flies; a ratio above 1 is worse than expected."""
+    carrier = F.upper(F.trim("OP_UNIQUE_CARRIER"))
+    found = reports.adjusted_positives(_in_months(spark, tables_dir).withColumn("carrier", carrier), LABEL, "carrier", ["ORIGIN_AIRPORT_ID", "MONTH"])
+    return found.select("carrier", F.col("rows").alias("flights"), F.col("positives").alias("delayed"), "expected",
+                        F.try_divide("positives", "expected").alias("delay_ratio"))
+
+
+CARRIER_ADJUSTED_DELAYS_SQL = f"""WITH {CLEANED_FLIGHTS_SQL},
+rated AS (
+  SELECT upper(trim(OP_UNIQUE_CARRIER)) AS carrier, DEP_DEL15,
+         avg(DEP_DEL15) OVER (PARTITION BY ORIGIN_AIRPORT_ID, MONTH) AS share
+  FROM cleaned WHERE MONTH BETWEEN 1 AND 12)
+SELECT carrier, count(*) AS flights, sum(DEP_DEL15)::BIGINT AS delayed, sum(share) AS expected,
+       sum(DEP_DEL15) / nullif(sum(share), 0) AS delay_ratio
+FROM rated GROUP BY carrier"""
+
+
+def route_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's delay rate per month and its change since the route's previous month with flights."""
+    route = ["ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]
+    return reports.rate_trend(_in_months(spark, tables_dir), LABEL, route, "MONTH").select(
+        *route, "MONTH", F.col("rows").alias("flights"), F.col("positives").alias("delayed"), F.col("rate").alias("delay_rate"),
+        F.col("previous").alias("previous_month"), F.col("change").alias("rate_change"))
+
+
+ROUTE_MONTH_TREND_SQL = f"""WITH {CLEANED_FLIGHTS_SQL},
+monthly AS (
+  SELECT ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID, MONTH, count(*) AS flights, sum(DEP_DEL15)::BIGINT AS delayed, avg(DEP_DEL15) AS delay_rate
+  FROM cleaned WHERE MONTH BETWEEN 1 AND 12 GROUP BY ALL)
+SELECT *, lag(MONTH) OVER route AS previous_month, delay_rate - lag(delay_rate) OVER route AS rate_change
+FROM monthly WINDOW route AS (PARTITION BY ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID ORDER BY MONTH)"""
+
+
+def diversion_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, diverted legs and their share per origin airport, unknown and missing airports included."""
+    legs = (guard(flights(spark, tables_dir), FLIGHTS).where("CANCELLED <> 1")
+            .select("flight_id", F.col("ORIGIN_AIRPORT_ID").cast("string").alias("ORIGIN_AIRPORT_ID"), "DIVERTED").dropDuplicates(["flight_id"]))
+    found = legs.groupBy("ORIGIN_AIRPORT_ID").agg(F.count("*").alias("departures"), F.count_if(F.col("DIVERTED") == 1).alias("diverted"))
+    return found.withColumn("diverted_share", F.col("diverted") / F.col("departures"))
+
+
+DIVERSION_DESTINATIONS_SQL = """
+SELECT ORIGIN_AIRPORT_ID::VARCHAR AS ORIGIN_AIRPORT_ID, count(*) AS departures, count(*) FILTER (WHERE DIVERTED = 1) AS diverted,
+       count(*) FILTER (WHERE DIVERTED = 1) / count(*) AS diverted_share
+FROM (SELECT DISTINCT flight_id, ORIGIN_AIRPORT_ID, DIVERTED FROM flights WHERE YEAR = 2019 AND CANCELLED <> 1) GROUP BY ALL"""

@@ -21,6 +21,18 @@ from tarmac.sources.tables import read_table, write_table
 CORRUPT = "_corrupt_record"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, without its folder, and ``line`` for every line but each file's first and blank ones.
+
+    ``path`` names a file, a folder or a pattern. The CSV reader drops each
+    file's header, however the file is split among tasks; a separator and quotes
+    that text doesn't hold keep every other line as it is.
+    """
+    options = {"header": "true", "sep": "\u0001", "quote": "\u0000", "escape": "\u0000", "lineSep": "\n", "nullValue": "\u0002"}
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.options(**options).schema("line string").csv(path).select(name.alias("file_name"), "line")
+
+
 def read_csv_records(spark: SparkSession, path: str, schema: StructType | None = None,
                      sep: str = ",") -> DataFrame:
     """All records with a ``_corrupt_record`` column holding the raw text of malformed ones.

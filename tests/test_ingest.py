@@ -74,7 +74,7 @@ def test_dirty_export_from_its_path_to_a_snapshot(spark, dirty_path):
     snapshot = spark.read.parquet(prepare_csv(spark, dirty_path, out, DIRTY_SCHEMA, SPEC))
     assert sorted(r["ID"] for r in snapshot.collect()) == [1, 2, 3, 10, 11]
     listed = spark.read.parquet(f"{out}/parsed_columns").orderBy("position").collect()
-    assert [r["column_name"] for r in listed] == DIRTY_SCHEMA.names
+    assert [r["column_name"] for r in listed] == ["file_name", *DIRTY_SCHEMA.names]
     assert spark.read.parquet(f"{out}/guarded").count() == 10
     assert {r["DEP_DEL15"]: r["count"] for r in spark.read.parquet(f"{out}/class_distribution").collect()} == {0: 2, 1: 3}
 
@@ -99,9 +99,11 @@ def test_line_reasons(spark):
     lines = _lines(spark, {"a.csv": [
         HEADER + "\r", GOOD + "\r", "", HEADER, "2019,1", GOOD + ",x",
         GOOD.replace("5.00", "NA"), GOOD.replace("QX", '"QX"'), GOOD.replace(",12,", ",,"),
+        GOOD.replace("5.00", "5.0d"), GOOD.replace("5.00", "5F"), GOOD.replace("5.00", "-.5e1"),
     ]})
     out = {r["line_no"]: r["reason"] for r in export_lines.classify_lines(lines).collect()}
-    assert out == {2: None, 3: "empty", 4: "header", 5: "short", 6: "long", 7: "bad_value", 8: None, 9: None}
+    assert out == {2: None, 3: "empty", 4: "header", 5: "short", 6: "long", 7: "bad_value", 8: None, 9: None,
+                   10: "bad_value", 11: "bad_value", 12: None}
     parsed = {r["line_no"]: r for r in export_lines.parsed_rows(lines).collect()}
     assert parsed[8]["OP_UNIQUE_CARRIER"] == "QX"
     assert parsed[9]["OP_CARRIER_FL_NUM"] is None
@@ -130,3 +132,21 @@ def test_incremental_ingest_survives_a_stop_between_commits(spark):
     more = lines.unionByName(_lines(spark, {"f9.csv": [HEADER, GOOD]}))
     assert incremental.ingest_new_files(spark, more, out, ledger) == 1
     assert incremental.read_output(spark, out, ledger).where(F.col("file_name") == "f9.csv").count() == 1
+
+
+def test_files_at_a_path_keep_their_names_and_odd_lines(spark):
+    # Made-up files: quotes and commas in fields, carriage returns, blank lines, a repeated header, a file without
+    # records, one whose first line could be a record, and names with characters that URIs escape. White space
+    # around a number, such as a second carriage return, is no error.
+    folder = tempfile.mkdtemp(prefix="tarmac-files-")
+    files = {"jan 19+.csv": [HEADER + "\r", GOOD + "\r", "", HEADER, GOOD.replace("QX", '"QX"'), GOOD.replace("QX", '"Q,X"'), GOOD + "\r\r"],
+             "b%20.csv": [GOOD, GOOD.replace("2019,1", "2018,1"), GOOD.replace("T1", "\\"), GOOD, GOOD], "none.csv": [HEADER], "empty.csv": []}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+    found = spark.read.parquet(prepare_csv(spark, folder, f"{tempfile.mkdtemp(prefix='tarmac-prepared-')}/job"))
+    assert found.columns == ["file_name", "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "OP_UNIQUE_CARRIER", "ORIGIN_AIRPORT_ID",
+                             "DEST_AIRPORT_ID", "AIR_TIME", "DISTANCE", "DEP_DEL15"]
+    assert {r["file_name"]: r["count"] for r in found.groupBy("file_name").count().collect()} == {"jan 19+.csv": 3, "b%20.csv": 3}
+    one = spark.read.parquet(prepare_csv(spark, f"{folder}/none.csv", f"{tempfile.mkdtemp(prefix='tarmac-prepared-')}/job"))
+    assert one.count() == 0
