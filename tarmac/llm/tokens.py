@@ -23,7 +23,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Latin letters with one normal form, perhaps on a new line.
 _PLAIN = re.compile(r"\n?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
 
 
 def vocabulary(path: str) -> str:
@@ -35,11 +35,13 @@ class PieceTokenizer(dict):
     """Encodes texts as little-endian unsigned 32-bit ids, remembering pieces that follow a space.
 
     Special strings inside a text are encoded as the library does by default;
-    none are added. At most about ``MAX_PIECES`` pieces are remembered at a time.
+    none are added. At most about ``MAX_PIECES`` pieces are remembered at a time: once half as many are
+    new, those not used since the last time are forgotten.
     """
 
     def __init__(self, content: str):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -55,6 +57,10 @@ class PieceTokenizer(dict):
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is not None:
+            self[piece] = ids
+            return ids
         mark = piece[-1]
         if mark in self._marks and piece[-2:-1].isalnum() and len(normalize("NFC", piece[-2]).lower()) == 1:
             # To the tokenizer, a mark after a letter or digit is a word of its own. It isn't after a
@@ -79,7 +85,8 @@ class PieceTokenizer(dict):
         """All ids of ``text``; none for null or an empty text."""
         if not text:
             return b""
-        if len(self) > MAX_PIECES:
+        if len(self) > MAX_PIECES // 2:
+            self._older = dict(self)
             self.clear()
         if _RUN.search(text):
             first, *rest = _CUT.split(text)
