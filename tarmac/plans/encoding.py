@@ -15,9 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import features
-from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights
+from tarmac.functions.rules import passes_cleaning
+from tarmac.operators import features, hashing
+from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.session import work_folder
+from tarmac.sources.tables import write_table
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
@@ -156,3 +158,18 @@ applied AS (
 SELECT column_name, value, count(*) AS rows FROM applied a
 WHERE NOT EXISTS (SELECT 1 FROM vocab v WHERE v.column_name = a.column_name AND v.value = a.value)
 GROUP BY column_name, value"""
+
+
+def wide_category_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position of each category of every cleaned flight, aircraft and routes included, in a vector of fixed width.
+
+    The flights' vectors are stored beside it, ready to train on.
+    """
+    raw = flights(spark, tables_dir)
+    rows = raw.where(passes_cleaning(raw, FLIGHTS)).dropDuplicates(["flight_id"])
+    inputs = {c: F.col(c) for c in ("OP_UNIQUE_CARRIER", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", "TAIL_NUM")}
+    inputs["route"] = F.concat(F.col("ORIGIN_AIRPORT_ID").cast("string"), F.lit(">"), F.col("DEST_AIRPORT_ID").cast("string"))
+    inputs["flight_number"] = F.concat(F.col("OP_CARRIER_FL_NUM").cast("string"), F.lit(" "), F.col("OP_UNIQUE_CARRIER"))
+    vectors = hashing.category_vectors(rows, inputs).select("flight_id", FLIGHTS.label, "features")
+    write_table(vectors, f"{work_folder(spark, 'wide_category_vectors')}/vectors")
+    return hashing.category_positions(rows, ["flight_id"], inputs)

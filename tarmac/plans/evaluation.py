@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.scores import seasonal_distance_score, threshold_prediction
-from tarmac.operators import metrics
+from tarmac.operators import intervals, metrics
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights
 
 LABEL = "DEP_DEL15"
@@ -179,3 +179,8 @@ def decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DECISION_THRESHOLD_SQL = f"""WITH {_SCORED_SQL}
 SELECT flight_id, DEP_DEL15, score, CASE WHEN score > 0.2 THEN 1.0 ELSE 0.0 END AS prediction FROM scored"""
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metric of the delay score with its 95% interval, to tell real differences between models from chance."""
+    return intervals.metric_intervals(scored_flights(spark, tables_dir), "flight_id", LABEL, "score", THRESHOLD)

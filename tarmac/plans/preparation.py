@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, reports
+from tarmac.operators import cleaning, profiles, reports
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.session import work_folder
 from tarmac.sources.tables import read_named, read_table, schema_listing, write_snapshot, write_table
@@ -219,3 +219,11 @@ SELECT source_file, count(*) AS rows,
        CAST(max((year(ingested_at) * 12 + month(ingested_at)) - (year(FL_DATE) * 12 + month(FL_DATE))) AS INTEGER)
          AS max_lag_months
 FROM flights GROUP BY source_file"""
+
+
+def delivered_file_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of each delivered file's columns, stored once, and one of all files merged from them."""
+    table, folder = flights(spark, tables_dir), work_folder(spark, "delivered_file_profiles")
+    profiles.add_profiles(table, folder, "source_file")
+    return (profiles.merged_profile(spark, folder, "source_file", by_file=True)
+            .union(profiles.merged_profile(spark, folder, "source_file")))

@@ -172,9 +172,9 @@ def run_windowed_delays(spark: SparkSession, source: str, schema: StructType, si
 
 
 def latest_windows(spark: SparkSession, sink: str, group: str = "ORIGIN_AIRPORT_ID") -> DataFrame:
-    """Every window with the counts that were written for it last."""
+    """Every window with its largest counts: they only grow, also where a new checkpoint started to count again."""
     return (spark.read.parquet(sink).groupBy(group, "window_start", "window_end")
-                 .agg(F.max_by(F.struct("flights", "delayed"), BATCH).alias("last"))
+                 .agg(F.max(F.struct("flights", "delayed")).alias("last"))
                  .select(group, "window_start", "window_end", "last.flights", "last.delayed"))
 
 

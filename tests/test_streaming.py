@@ -159,6 +159,16 @@ def test_windows_still_open_are_counted_once(spark):
     assert sorted((r["window_start"].hour, r["flights"], r["delayed"]) for r in rows) == [(9, 3, 2), (10, 1, 0), (11, 1, 1)]
 
 
+def test_windows_survive_a_new_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    schema = "ORIGIN_AIRPORT_ID bigint, FL_DATE date, CRS_DEP_TIME int, DEP_DEL15 double"
+    for name, checkpoint in (("a", "old"), ("b", "old"), ("c", "new")):
+        part = spark.createDataFrame([(1, datetime.date(2019, 3, 1), 905, 1.0)], schema)
+        _arrive(part, f"{root}/landing", name)
+        streams.run_windowed_delays(spark, f"{root}/landing/*", part.schema, f"{root}/out", f"{root}/{checkpoint}").awaitTermination()
+    assert [(r["flights"], r["delayed"]) for r in streams.latest_windows(spark, f"{root}/out").collect()] == [(3, 3)]
+
+
 def test_windowed_stream_matches_batch_windows(spark, sf0001, raw):
     from tarmac.plans.streams import streaming_windowed_delays
 
