@@ -125,6 +125,24 @@ class FeatureModel:
                 .where(F.col("position").isNotNull() & (F.col("value") != 0))
                 .select(key, F.col("position").cast("int"), "value"))
 
+    def effects(self, df: DataFrame, weights: list[float]) -> DataFrame:
+        """Add ``effects``: what each input column adds to a linear model with these slot ``weights``.
+
+        One value per calendar, scaled and categorical column, in this order;
+        together with the intercept they make up the model's margin. A category
+        without a slot adds 0.
+        """
+        spec, std, found = self.spec, self.std, []
+        for pos, c in enumerate((*spec.calendar, *spec.scaled)):
+            scale = 1.0 if c in spec.calendar else 1.0 / std[c] if std[c] else 0.0
+            found.append(F.col(c) * F.lit(weights[pos] * scale))
+        pos = len(found)
+        for c, labels in self.vocabularies.items():
+            own = F.array(*[F.lit(w) for w in (*weights[pos:pos + len(labels)], 0.0)])
+            found.append(F.get(own, F.col(_index_col(c)).cast("int")))
+            pos += len(labels)
+        return self.indexed(df).withColumn("effects", F.array(*found)).drop(*[_index_col(c) for c in spec.categorical])
+
 
 def fit_features(train: DataFrame, spec: TableSpec, output: str = "features") -> FeatureModel:
     """Fit the encoding on training rows only."""
