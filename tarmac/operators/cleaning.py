@@ -119,39 +119,29 @@ def _distinct_key(column: str, dtype) -> Column:
 def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column, in table order: rows, nulls, NaNs and distinct non-null values.
 
-    Rows, nulls and NaNs come from one aggregation. Exact distinct values
-    come from one unpivot to (position, value) pairs, de-duplicated with
-    map-side partial aggregation and counted per position, so each column
-    costs one short key instead of a slot in a wide multi-distinct
-    expansion. Exact counting must still shuffle every distinct value; with
-    ``exact=False`` the counts are HyperLogLog estimates (relative standard
-    deviation ``rsd``) computed in the same single aggregation, with no
-    shuffle of values at all.
+    The exact profile is one unpivot to (position, value) pairs, counted with
+    map-side partial aggregation and then added up per position, so the table
+    is read once and each column costs one short key instead of a slot in a
+    wide multi-distinct expansion. Exact counting must still shuffle every
+    distinct value; with ``exact=False`` the counts are HyperLogLog estimates
+    (relative standard deviation ``rsd``) computed in a single aggregation,
+    with no shuffle of values at all.
     """
     df = spread(df)
     fields = df.schema.fields
     if not exact:
         return _approximate_profile(df, rsd)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"x{i}"))
-    totals = df.agg(*aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                 F.col("__rows").alias("rows"), F.col(f"n{i}").alias("nulls"), F.col(f"x{i}").alias("nans"))
-        for i, f in enumerate(fields)])))
-    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"), _distinct_key(f.name, f.dataType).alias("v"))
-                      for i, f in enumerate(fields)])
-    distinct = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-                  .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (totals.join(distinct, on="position", how="left")
-                  .select("position", "column_name", "rows", "nulls", "nans",
-                          F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
-                  .orderBy("position"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("position"), _distinct_key(f.name, f.dataType).alias("v")) for i, f in enumerate(fields, start=1)])
+    fractional = [i for i, f in enumerate(fields, start=1) if isinstance(f.dataType, (DoubleType, FloatType))]
+    nan = F.col("position").isin(fractional) & (F.col("v") == "NaN")
+    counts = df.select(F.inline(pairs)).groupBy("position", "v").agg(F.count("*").alias("n"))
+    found = counts.groupBy("position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(nan, F.col("n"))).alias("nans"), F.count("v").alias("distinct_values"))
+    # A table without rows still has its columns.
+    columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields, start=1)], "position int, column_name string")
+    return (columns.join(found, "position", "left").na.fill(0, ["rows", "nulls", "nans", "distinct_values"])
+                   .select("position", "column_name", "rows", "nulls", "nans", "distinct_values").orderBy("position"))
 
 
 def _approximate_profile(df: DataFrame, rsd: float) -> DataFrame:
