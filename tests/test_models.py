@@ -90,3 +90,11 @@ def test_coefficient_table_names_every_slot(spark, sf0001):
     assert [r["term"] for r in table[1:6]] == ["MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "DISTANCE", "AIR_TIME"]
     assert table[6]["term"].startswith("carrier=")
     assert [r["position"] for r in table[1:]] == list(range(len(table) - 1))
+
+
+def test_boosted_trees_do_not_depend_on_partitions(spark):
+    rows = spark.range(30_000).select(F.rand(3).alias("a"), F.rand(4).alias("b")).withColumn("label", (F.rand(5) < F.col("a") * F.col("b")).cast("double"))
+    encoded = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).cache()
+    params = models.BoostedParams(max_depth=3, rounds=2)
+    trees = {models.fit_boosted(encoded.repartition(n), "label", params).toDebugString.split("\n", 1)[1] for n in (1, 3, 13)}
+    assert len(trees) == 1
