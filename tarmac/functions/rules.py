@@ -108,7 +108,3 @@ def as_int(df: DataFrame, column: str) -> Column:
     if isinstance(dtype, StringType):
         c = c.try_cast("double")
     return c.try_cast("int")
-
-
-def as_double(column: str) -> Column:
-    return F.col(column).try_cast("double")
