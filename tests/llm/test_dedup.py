@@ -103,6 +103,12 @@ def test_all_close_fingerprints_are_linked(spark):
     assert found == {(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    near_dedup.linked_fingerprints(spark.range(10).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups(spark):
     texts = [*variants(2, 120), None, "", " \n", "two words", "TWO words"]
     docs = spark.createDataFrame([(i, text, "clash", None) for i, text in enumerate(texts)] + [(None, texts[0], None, None), (5, texts[5], None, None)], SCHEMA)
