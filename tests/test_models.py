@@ -98,3 +98,15 @@ def test_boosted_trees_do_not_depend_on_partitions(spark):
     params = models.BoostedParams(max_depth=3, rounds=2)
     trees = {models.fit_boosted(encoded.repartition(n), "label", params).toDebugString.split("\n", 1)[1] for n in (1, 3, 13)}
     assert len(trees) == 1
+
+
+def test_equal_rows_are_joined_before_boosting(binary_rows, monkeypatch):
+    given = []
+
+    class Estimator:
+        def fit(self, rows):
+            given.extend(rows.collect())
+
+    monkeypatch.setattr(models, "boosted", lambda *args: Estimator())
+    models.fit_boosted(binary_rows, "label")
+    assert sorted((row.features[0], row.label, row.weight) for row in given) == [(0, 0, 3), (0, 1, 1), (1, 0, 1), (1, 1, 3)]
