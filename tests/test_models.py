@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tarmac.operators import features, models
+from tarmac.operators.partitioning import bounded
 from tarmac.plans import modelling
 from tarmac.spec import FLIGHTS
 
@@ -110,3 +111,12 @@ def test_equal_rows_are_joined_before_boosting(binary_rows, monkeypatch):
     monkeypatch.setattr(models, "boosted", lambda *args: Estimator())
     models.fit_boosted(binary_rows, "label")
     assert sorted((row.features[0], row.label, row.weight) for row in given) == [(0, 0, 3), (0, 1, 1), (1, 0, 1), (1, 1, 3)]
+
+
+def test_large_partitions_are_dealt_out(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    assert bounded(rows, 1000).rdd.getNumPartitions() == 1
+    dealt = bounded(rows, 300)
+    assert sorted(row.id for row in dealt.collect()) == list(range(1000))
+    assert max(dealt.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) <= 300
+    assert bounded(rows.limit(0), 300).count() == 0
