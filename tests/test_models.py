@@ -101,7 +101,7 @@ def test_boosted_trees_do_not_depend_on_partitions(spark):
     assert len(trees) == 1
 
 
-def test_equal_rows_are_joined_before_boosting(binary_rows, monkeypatch):
+def test_many_equal_rows_are_joined_before_boosting(binary_rows, monkeypatch):
     given = []
 
     class Estimator:
@@ -109,7 +109,7 @@ def test_equal_rows_are_joined_before_boosting(binary_rows, monkeypatch):
             given.extend(rows.collect())
 
     monkeypatch.setattr(models, "boosted", lambda *args: Estimator())
-    models.fit_boosted(binary_rows, "label")
+    models.fit_boosted(binary_rows, "label", models.BoostedParams(rows_per_partition=2))
     assert sorted((row.features[0], row.label, row.weight) for row in given) == [(0, 0, 3), (0, 1, 1), (1, 0, 1), (1, 1, 3)]
 
 
