@@ -29,7 +29,7 @@ from tarmac.operators.merge import apply_changes, latest_changes
 from tarmac.spec import TableSpec
 
 FINISHED_SCHEMA = "finished_at string, batch_id bigint, attempt string"
-# The date by which a deduplicating stream stores its output.
+# The first day of the month by which a deduplicating stream stores its output.
 LOAD_DATE = "_load_date"
 # The batch that wrote a window's counts.
 BATCH = "_batch"
@@ -105,9 +105,9 @@ def run_dedup(spark: SparkSession, source: str, schema: StructType, key: str, ev
               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each key once, in whatever order the files arrive.
 
-    Copies of a row share ``event_time``, so the output is stored by its date
-    and a batch is compared only with what was emitted for the dates it
-    holds. There is no watermark and so no row is too late. A batch that is
+    Copies of a row share ``event_time``, so the output is stored by its month
+    and a batch is compared only with what was emitted for the months it
+    holds. By single days, each task would write hundreds of small files. There is no watermark and so no row is too late. A batch that is
     tried again finds its own rows there and adds nothing. Read the rows with
     :func:`emitted`.
     """
@@ -115,10 +115,11 @@ def run_dedup(spark: SparkSession, source: str, schema: StructType, key: str, ev
 
     def write(batch: DataFrame, batch_id: int) -> None:
         day = F.coalesce(F.to_date(event_time), F.lit("1970-01-01").cast("date"))
-        fresh = batch.dropDuplicates([key]).withColumn(LOAD_DATE, day)
-        days = [row[0] for row in fresh.select(LOAD_DATE).distinct().collect()]
+        month = F.trunc(day, "month").alias(LOAD_DATE)
+        months = [row[0] for row in batch.select(month).distinct().collect()]
+        fresh = batch.dropDuplicates([key]).select("*", month)
         try:
-            before = spark.read.schema(fresh.schema).parquet(sink).where(F.col(LOAD_DATE).isin(days))
+            before = spark.read.schema(fresh.schema).parquet(sink).where(F.trunc(LOAD_DATE, "month").isin(months))
             known = before.select(F.col(key).alias("_known"))
             fresh = fresh.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
         except AnalysisException as error:

@@ -119,6 +119,19 @@ def test_dedup_keeps_new_flights_that_arrive_late(spark):
     assert sorted(row.flight_id for row in streams.emitted(spark, f"{root}/out", part.schema).collect()) == [1, 2, 3, 4]
 
 
+def test_dedup_writes_few_files_for_many_days(spark):
+    root = tempfile.mkdtemp(prefix="tarmac-stream-")
+    rows = [(i, datetime.datetime(2019, 1, 1) + datetime.timedelta(days=i % 59)) for i in range(590)]
+    part = spark.createDataFrame(rows, "flight_id long, ingested_at timestamp")
+    for name in ("first", "again"):
+        _arrive(part, f"{root}/landing", name)
+        streams.run_dedup(spark, f"{root}/landing/*", part.schema, "flight_id", "ingested_at", f"{root}/out", f"{root}/ck").awaitTermination()
+    found = streams.emitted(spark, f"{root}/out", part.schema)
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
+    # Two months, each written by at most eight tasks.
+    assert len(found.inputFiles()) <= 16
+
+
 def test_counts_of_an_unfinished_write_are_not_read(spark, raw):
     root = tempfile.mkdtemp(prefix="tarmac-stream-")
     _arrive(raw, f"{root}/landing", "all")
