@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import reports
 from tarmac.operators.cleaning import clean, guard
+from tarmac.operators.partitioning import dealt_by
 from tarmac.plans.common import CLEANED_FLIGHTS_SQL, cleaned_flights, flights
 from tarmac.sources.tables import read_named
 from tarmac.spec import FLIGHTS
@@ -313,13 +314,13 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rows are shuffled once by (tail number, date): the de-duplication and
     the window both use that partitioning.
     """
-    raw = guard(flights(spark, tables_dir), FLIGHTS)
-    legs = (raw.where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
+    table = flights(spark, tables_dir)
+    legs = (guard(table, FLIGHTS)
+               .where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
                       & (F.trim("TAIL_NUM") != "") & F.col("FL_DATE").isNotNull()
                       & F.col("CRS_DEP_TIME").isNotNull())
-               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY")
-               .repartition("TAIL_NUM", "FL_DATE")
-               .distinct())
+               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY"))
+    legs = dealt_by(legs, table.count(), "TAIL_NUM", "FL_DATE").distinct()
     return reports.previous_leg_delays(legs, "TAIL_NUM", "FL_DATE",
                                        ["CRS_DEP_TIME", "flight_id", "ARR_DELAY", LABEL], "ARR_DELAY", LABEL)
 
@@ -367,12 +368,12 @@ def aircraft_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFram
     (tail number, date); the de-duplication and the per-day aggregation both
     use that partitioning, and a key holds one aircraft's legs of one day.
     """
-    raw = guard(flights(spark, tables_dir), FLIGHTS)
-    legs = (raw.where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
+    table = flights(spark, tables_dir)
+    legs = (guard(table, FLIGHTS)
+               .where((F.col("CANCELLED") == 0) & F.col("TAIL_NUM").isNotNull()
                       & (F.trim("TAIL_NUM") != "") & F.col("FL_DATE").isNotNull())
-               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY")
-               .repartition("TAIL_NUM", "FL_DATE")
-               .distinct())
+               .select("flight_id", "TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", LABEL, "ARR_DELAY"))
+    legs = dealt_by(legs, table.count(), "TAIL_NUM", "FL_DATE").distinct()
     return (legs.groupBy("TAIL_NUM", "FL_DATE")
                 .agg(F.count(F.lit(1)).alias("legs"),
                      F.min("CRS_DEP_TIME").alias("first_departure"),

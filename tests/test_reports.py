@@ -6,6 +6,7 @@ import math
 import random
 
 from tarmac.operators import reports
+from tarmac.operators.partitioning import dealt_by
 
 
 def _nearest_rank(values: list[float], p: int) -> float:
@@ -88,3 +89,10 @@ def test_aircraft_legs_on_odd_rows(spark, tmp_path):
              for r in reporting.delay_propagation(spark, str(tmp_path)).collect()}
     # Leg 2 follows a late arrival (20 min), leg 3 an on-time one (5 min).
     assert chain == {"first_leg": (2, 2, 0), "prev_late": (1, 1, 1), "prev_on_time": (1, 1, 1)}
+
+
+def test_rows_dealt_by_keys_fill_more_partitions_as_they_grow(spark):
+    rows = spark.range(4000).selectExpr("id % 1000 as key", "id")
+    parts = dealt_by(rows, rows.count(), "key", rows=50).rdd.mapPartitions(lambda part: [[row.key for row in part]]).collect()
+    assert len(parts) == 80 and max(map(len, parts)) < 150
+    assert sum(len(set(part)) for part in parts) == 1000 and sum(map(len, parts)) == 4000
