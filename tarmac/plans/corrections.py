@@ -14,7 +14,7 @@ from tarmac.operators.history import version_history
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.merge import apply_changes, latest_changes
 from tarmac.session import work_folder
-from tarmac.sources.tables import read_named, read_table, write_table
+from tarmac.sources.tables import bucketed, read_named, read_table, write_table
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
@@ -31,9 +31,10 @@ def flight_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store flights (copies collapsed) as the current table, merge the
     corrections into it as a new stored version and return that version."""
     store = work_folder(spark, "current_flights")
-    base = write_table(dedup_by_key(read_named(spark, tables_dir, "flights"), KEY), f"{store}/v0")
-    merged = merge_updates(read_table(spark, base), read_named(spark, tables_dir, "flight_updates"))
-    return read_table(spark, write_table(merged, f"{store}/v1"))
+    flights = read_named(spark, tables_dir, "flights")
+    with bucketed(flights, KEY, f"{store}/v0", lambda dealt: dedup_by_key(dealt, KEY)) as base:
+        merged = merge_updates(base, read_named(spark, tables_dir, "flight_updates"))
+        return read_table(spark, write_table(merged, f"{store}/v1"))
 
 
 def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

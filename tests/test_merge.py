@@ -2,7 +2,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from tarmac.operators.cleaning import dedup_by_key
 from tarmac.plans.corrections import merge_updates
+from tarmac.session import work_folder
+from tarmac.sources.tables import bucketed
 
 BASE = "flight_id bigint, DEP_DELAY double, DEP_DEL15 double, CANCELLED double, AIR_TIME double, TAIL_NUM string"
 CHANGES = ("update_id bigint, flight_id bigint, change_type string, changed_at timestamp, received_at timestamp, "
@@ -39,3 +42,14 @@ def test_latest_change_wins_and_merge_is_idempotent(spark):
     assert rows[4]["DEP_DELAY"] == 1.0
     again = merge_updates(merged, changes)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_a_bucketed_table_is_not_shuffled_for_a_join(spark):
+    rows = spark.range(100).selectExpr("id % 50 as key", "id % 50 as value").union(spark.createDataFrame([(None, 1)], "key long, value long"))
+    path, names = work_folder(spark, "test-bucketed"), {t.name for t in spark.catalog.listTables()}
+    with bucketed(rows, "key", path, lambda dealt: dedup_by_key(dealt, "key")) as base:
+        joined = base.join(spark.range(0, 50, 5).withColumnRenamed("id", "key").hint("merge"), "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(row.key for row in joined.collect()) == list(range(0, 50, 5))
+    assert spark.read.parquet(path).count() == 51
+    assert {t.name for t in spark.catalog.listTables()} == names
