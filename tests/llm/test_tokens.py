@@ -38,6 +38,16 @@ def test_pieces_give_the_ids_of_the_whole_text(path):
         assert encoder.ids(text) == ids_of(path, text).tobytes(), text[:50]
 
 
+def test_runs_of_marks_after_a_word_are_encoded_once():
+    """Made-up words with the same marks after each: the library is asked for the marks, not for every word with them."""
+    encoder, asked = PieceTokenizer(vocabulary(WORDS)), []
+    encode = encoder._encode
+    encoder._encode = lambda text: asked.append(text) or encode(text)
+    text = "first " + " ".join(f"{word}{marks}" for marks in ("$$$", ",%%%", ".!!") for word in ("one", "Two", "thrée", "four4", "x|", "cafe\u0301"))
+    assert encoder.ids(text) == ids_of(WORDS, text).tobytes()
+    assert {"$$$", ",%%%", ".!!"} <= set(asked) and not any("one" in piece or "Two" in piece or "thrée" in piece for piece in asked)
+
+
 def test_letters_that_grow_in_lower_case():
     """Every letter and digit of the first plane, before marks and inside words."""
     encoder, library = PieceTokenizer(vocabulary(WORDS)), Tokenizer.from_file(WORDS)
