@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import exact_dedup, language_id, mixing, near_dedup, packing
-from tarmac.llm.storage import share_package, stored
+from tarmac.llm.storage import stored
+from tarmac.session import share_package
 from tarmac.sources.tables import read_named
 
 

@@ -2,12 +2,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tarmac.operators import features, models
+from tarmac.operators.boosting import Bins
 from tarmac.operators.partitioning import bounded
 from tarmac.plans import modelling
 from tarmac.spec import FLIGHTS
@@ -120,3 +125,24 @@ def test_large_partitions_are_dealt_out(spark):
     assert sorted(row.id for row in dealt.collect()) == list(range(1000))
     assert max(dealt.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) <= 300
     assert bounded(rows.limit(0), 300).count() == 0
+
+
+def test_boosted_trees_are_those_of_mllib(spark):
+    rows = spark.range(4000).select("id", (F.hash("id") % 7).cast("double").alias("a"), F.pmod(F.hash("id", F.lit(1)), F.lit(5)).alias("c"))
+    rows = rows.withColumn("label", ((F.col("a") > F.col("c")) != (F.pmod(F.hash("a", "c", "id"), F.lit(4)) == 0)).cast("double"))
+    encoded = VectorAssembler(inputCols=["a", "hot"], outputCol="features").transform(
+        OneHotEncoder(inputCol="c", outputCol="hot", dropLast=False).fit(rows).transform(rows)).cache()
+    for task, estimator in (("classification", GBTClassifier), ("regression", GBTRegressor)):
+        expected = estimator(labelCol="label", maxDepth=3, maxIter=4, stepSize=0.1).fit(encoded).transform(encoded)
+        found = models.fit_boosted(encoded, "label", models.BoostedParams(task, max_depth=3, rounds=4)).transform(encoded)
+        scores = [{(r["a"], r["c"]): r["s"] for r in df.select("a", "c", models.delay_score(df).alias("s")).distinct().collect()}
+                  for df in (expected, found)]
+        assert scores[1] == pytest.approx(scores[0], abs=1e-5)
+
+
+def test_boosting_keeps_only_filled_slots():
+    indices, values = [[2, 70_000], [5], []], [[1.0, 3.0], [1.0], []]
+    vectors = pa.StructArray.from_arrays([pa.array([0] * 3, pa.int8()), pa.array([100_000] * 3), pa.array(indices, pa.list_(pa.int32())),
+                                          pa.array(values, pa.list_(pa.float64()))], names=["type", "size", "indices", "values"])
+    table = Bins([np.array([0.5])] * 100_000).rows(vectors)
+    assert table.T.tolist() == [[5, 140_001], [11, 200_000], [200_000, 200_000]]
